@@ -21,7 +21,7 @@ from codeledger.functions import (
 )
 from codeledger.schemas import QUARTERLY_DATE_LETTERS, QUARTERLY_SHEET_NAMES
 from codeledger.sources import sheets
-from codeledger.sources.sheets import ASC, QUARTERLY, apply_null_tokens, cell
+from codeledger.sources.sheets import ASC, QUARTERLY, cell, null_tokens_of
 from codeledger.sources.tables import CodeListTables
 
 
@@ -146,14 +146,14 @@ def _quarterly_letter_cells(tables: CodeListTables, letters: list[str]) -> DataF
     """Quarterly data rows with the given letters' cells, tokens applied."""
     rows = sheets.letter_cells(tables, QUARTERLY, letters)
     return rows.select(
-        "release_id", "sheet_row", *[apply_null_tokens(F.col(cell(x)), QUARTERLY).alias(cell(x)) for x in letters]
+        "release_id", "sheet_row", *[null_tokens_of(cell(x), QUARTERLY).alias(cell(x)) for x in letters]
     )
 
 
 def _asc_code_cells(tables: CodeListTables) -> DataFrame:
     """ASC data rows with their code cell (letter A), tokens applied."""
     rows = sheets.letter_cells(tables, ASC, ["A"])
-    return rows.select(apply_null_tokens(F.col("cell_a"), ASC).alias("raw"))
+    return rows.select(null_tokens_of("cell_a", ASC).alias("raw"))
 
 
 def restore_leading_zeros_query(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ from codeledger.sources.sheets import (
     ASC,
     QUARTERLY,
     accepted_releases,
-    apply_null_tokens,
+    null_tokens_of,
     data_rows,
     positional_select,
 )
@@ -57,7 +57,7 @@ def quarterly_rows(tables: CodeListTables) -> DataFrame:
         named.select(
             *RELEASE_COLUMNS,
             "sheet_row",
-            *[apply_null_tokens(F.col(n), QUARTERLY).alias(n) for n in QUARTERLY_SHEET_NAMES],
+            *[null_tokens_of(n, QUARTERLY).alias(n) for n in QUARTERLY_SHEET_NAMES],
         )
         .dropna(how="all", subset=QUARTERLY_SHEET_NAMES)
     )
@@ -92,8 +92,8 @@ def asc_rows(tables: CodeListTables) -> DataFrame:
             "sheet_name",
             "sheet_role",
             "sheet_row",
-            apply_null_tokens(F.col("code"), ASC).alias("code"),
-            apply_null_tokens(F.col("description"), ASC).alias("description"),
+            null_tokens_of("code", ASC).alias("code"),
+            null_tokens_of("description", ASC).alias("description"),
         )
         .dropna(how="all", subset=["code", "description"])
     )

@@ -23,7 +23,7 @@ from codeledger.schemas import (
     QUARTERLY_NULL_TOKENS,
     QUARTERLY_SHEET_LETTERS,
 )
-from codeledger.sources.tables import CodeListTables
+from codeledger.sources.tables import CodeListTables, spread
 
 ASC = "asc"
 QUARTERLY = "quarterly"
@@ -150,11 +150,11 @@ def sheet_rows(tables: CodeListTables, kind: str, letters: list[str] | None = No
         "release_id", "sheet_name", "sheet_role", "header_row", "row_cap", "use_columns"
     )
     if kind == QUARTERLY:
-        rows = tables.anweb_sheet_rows.select("release_id", "sheet_row", *[cell(x) for x in keep])
+        rows = spread(tables.anweb_sheet_rows.select("release_id", "sheet_row", *[cell(x) for x in keep]))
         lay = lay.where(F.col("sheet_role") == QUARTERLY)
         joined = rows.join(lay, "release_id")
     else:
-        rows = tables.asc_sheet_rows.select("release_id", "sheet_name", "sheet_row", *[cell(x) for x in keep])
+        rows = spread(tables.asc_sheet_rows.select("release_id", "sheet_name", "sheet_row", *[cell(x) for x in keep]))
         lay = lay.where(F.col("sheet_role").isin(*ASC_ROLES))
         joined = rows.join(lay, ["release_id", "sheet_name"])
     return joined
@@ -248,22 +248,19 @@ def positional_select(
     return out
 
 
-_TOKEN_ARRAYS: dict[str, Column] = {}
+def null_tokens_of(name: str, kind: str) -> Column:
+    """Column ``name`` with the missing-value tokens of the sheet kind turned into nulls.
 
-
-def token_array(kind: str) -> Column:
-    """The missing-value tokens of a sheet kind as one array literal, built once per session."""
-    from pyspark.sql import SparkSession
-
-    key = f"{kind}:{id(SparkSession.getActiveSession())}"
-    if key not in _TOKEN_ARRAYS:
-        _TOKEN_ARRAYS[key] = F.array(*[F.lit(t) for t in NULL_TOKENS[kind]])
-    return _TOKEN_ARRAYS[key]
+    Written as one SQL ``IN`` list, which the optimizer turns into a hash-set
+    lookup; this keeps the generated code small across dozens of columns.
+    """
+    tokens = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in NULL_TOKENS[kind])
+    return F.expr(f"CASE WHEN `{name}` IN ({tokens}) THEN NULL ELSE `{name}` END")
 
 
 def apply_null_tokens(c: Column, kind: str) -> Column:
     """Null when the whole cell text is a missing-value token of the sheet kind."""
-    return F.when(~F.array_contains(token_array(kind), c), c)
+    return F.when(~c.isin(*NULL_TOKENS[kind]), c)
 
 
 def scan_cells(tables: CodeListTables, kind: str) -> DataFrame:
@@ -340,7 +337,7 @@ def nonnull_selected_cells(tables: CodeListTables, kind: str) -> DataFrame:
     parts = []
     for text, letters in specs:
         present = [
-            F.when(apply_null_tokens(F.col(cell(x)), kind).isNotNull(), 1).otherwise(0) for x in letters if x in stored
+            F.when(null_tokens_of(cell(x), kind).isNotNull(), 1).otherwise(0) for x in letters if x in stored
         ]
         total = sum(present[1:], present[0]) if present else F.lit(0)
         parts.append(rows.where(F.col("use_columns") == text).select(*key, total.cast("int").alias("nonnull_cells")))

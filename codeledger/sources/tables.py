@@ -26,6 +26,19 @@ def scan_table(spark: SparkSession, root: str, name: str, alias: str | None = No
     return df.alias(alias) if alias else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as a single row group is read by one task, which would run
+    the whole row-level pipeline on one core. Large inputs already scan into
+    many partitions and pass through unchanged, without an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class CodeListTables:
     """The input tables of one data folder, read lazily with declared schemas."""
 
