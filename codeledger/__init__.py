@@ -1,0 +1 @@
+"""codeledger: clean, version and merge periodically published medical code lists on Spark."""

@@ -25,8 +25,9 @@ def set_fingerprint(rows: DataFrame, keys: list[str], values: list[str]) -> Data
     The row count and two independent 64-bit hashes summed exactly identify the
     set except with vanishing probability; the sums aggregate partially.
     """
-    h1 = F.xxhash64(*[F.col(c) for c in values]).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("second"), *[F.col(c) for c in values]).cast("decimal(38,0)")
+    text = F.to_json(F.struct(*[F.col(c) for c in values]))
+    h1 = F.xxhash64(text).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("second"), text).cast("decimal(38,0)")
     return (
         rows.select(*keys, *values)
         .distinct()

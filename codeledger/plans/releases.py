@@ -126,8 +126,9 @@ def content_fingerprint(rows: DataFrame, key: str, columns: list[str]) -> DataFr
     they are equal, except with vanishing probability. The sums aggregate
     partially, so no set is ever gathered in one place.
     """
-    h1 = F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("second"), *[F.col(c) for c in columns]).cast("decimal(38,0)")
+    text = F.to_json(F.struct(*[F.col(c) for c in columns]))
+    h1 = F.xxhash64(text).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("second"), text).cast("decimal(38,0)")
     return (
         rows.select(key, *columns)
         .distinct()
@@ -157,3 +158,15 @@ def redelivery_consistency(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_deliveries"),
         (F.count_distinct("_n", "_h1", "_h2") == 1).alias("same_content"),
     )
+
+
+def read_descriptor_lookup(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
+    """The descriptor lookup read in parallel slices, every row kept exactly as stored.
+
+    Reads the lookup's exported table below ``root``; a database copy is read the
+    same way with :func:`codeledger.sources.jdbc.read_lookup_jdbc`.
+    """
+    from codeledger.sources.jdbc import read_lookup_export
+
+    CodeListTables(spark, root)
+    return read_lookup_export(spark, f"{root.rstrip('/')}/hcpcs_codes.parquet", slices)
