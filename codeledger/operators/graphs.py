@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, group: list[str], src: str = "src", d
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new_label"),
             F.col("label").alias("old_label"),
         )
-        updated = updated.checkpoint()
+        updated = _cut(updated, round_no)
         changed = updated.where(F.col("new_label") != F.col("old_label")).limit(1).count()
         labels = updated.select(*group, "node", F.col("new_label").alias("label"))
         if changed == 0:
@@ -77,7 +77,7 @@ def follow_chains(next_map: DataFrame, group: list[str]) -> DataFrame:
         pointed = cand.select(*group, F.col("next").alias("node")).distinct()
         kept = cand.join(pointed, [*group, "node"], "left_semi")
         kept = kept.join(kept.select(*group, F.col("node").alias("next")), [*group, "next"], "left_semi")
-        kept = kept.checkpoint()
+        kept = _cut(kept, round_no)
         if kept.count() == cand.count():
             cand = kept
             break
@@ -110,7 +110,7 @@ def follow_chains(next_map: DataFrame, group: list[str]) -> DataFrame:
     while True:
         round_no += 1
         tagged = state.join(loops, [*group, "cur"], "left").join(succ, [*group, "cur"], "left")
-        tagged = tagged.checkpoint()
+        tagged = _cut(tagged, round_no)
         finished = tagged.where(F.col("loop_len").isNotNull() | F.col("nxt").isNull()).select(
             *group,
             F.col("start").alias("node"),

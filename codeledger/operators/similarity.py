@@ -28,6 +28,20 @@ def word_shingles(text: Column, size: int = 3) -> Column:
     return F.when(n >= size, F.array_distinct(shingles)).otherwise(F.array().cast("array<string>"))
 
 
+def shingle_rows(docs: DataFrame, text: str, size: int = 3) -> DataFrame:
+    """Add ``_shingles``: the distinct word runs of ``text``, built by Spark ML's JVM tokenizer and n-grams.
+
+    Same result as :func:`word_shingles`, without per-row lambda evaluation.
+    """
+    from pyspark.ml.feature import NGram, RegexTokenizer
+
+    words = RegexTokenizer(inputCol=text, outputCol="_words", pattern="[^\\p{L}]+", gaps=True, toLowercase=False)
+    grams = NGram(n=size, inputCol="_words", outputCol="_grams")
+    return grams.transform(words.transform(docs)).withColumn("_shingles", F.array_distinct("_grams")).drop(
+        "_words", "_grams"
+    )
+
+
 def similar_pairs(
     docs: DataFrame,
     group: list[str],
@@ -42,7 +56,8 @@ def similar_pairs(
     Returns ``group``, ``key_a``, ``key_b`` and the exact ``similarity``.
     """
     shingles = (
-        docs.select(*group, key, F.explode(word_shingles(F.col(text))).alias("shingle"))
+        shingle_rows(docs.where(F.col(text).isNotNull()), text)
+        .select(*group, key, F.explode("_shingles").alias("shingle"))
         .distinct()
         .withColumn("_h", F.xxhash64("shingle"))
     )
