@@ -141,13 +141,16 @@ def run_merge_asc_final(
 ) -> dict[str, str]:
     """Merge the feed into the newest published ASC final table at ``base`` and publish the result.
 
-    Without a published version yet, the stored ``asc_hcpcs_target`` table is
-    the starting target. Repeated non-null feed keys are written to their own
+    The feed is checkpointed to the shared folder, so the report and the merge
+    read the same rows and a lost executor does not rebuild the lists. Without
+    a published version yet, the stored ``asc_hcpcs_target`` table is the
+    starting target. Repeated non-null feed keys are written to their own
     table. The new target becomes visible at once when its write commits; a
     failed run leaves the previous version as the newest.
     """
     tables = CodeListTables(spark, root)
-    feed = asc_final_feed_of(tables, as_of, lookback)
+    # The feed feeds both the repeated-key report and the merge: compute it once.
+    feed = asc_final_feed_of(tables, as_of, lookback).checkpoint()
     if sinks.latest_version(spark, f"{base}/table") is not None:
         target = sinks.read_published(spark, f"{base}/table", TARGET_SCHEMA)
     else:
