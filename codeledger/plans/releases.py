@@ -112,10 +112,56 @@ def pending_loads(load_runs: DataFrame, releases: DataFrame) -> DataFrame:
     )
 
 
+def rerun_pending(spark: SparkSession, root: str, pending: DataFrame, out: str, run_id_base: int) -> dict[str, str]:
+    """Load the pending releases again and log their runs.
+
+    Each listed release gets a new run id; its ``started`` event is logged, the
+    release's list rows are built (only its own sheet rows are scanned) and
+    written, and a ``committed`` event is logged once the rows are written.
+    Returns the folders of the written rows and of the log.
+    """
+    import datetime as _dt
+
+    from codeledger.sources import sinks
+    from codeledger.sources.sheets import ASC, QUARTERLY
+
+    ids = pending.select("release_id", "list_kind").collect()
+    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    paths = {}
+    for kind, builder in ((QUARTERLY, lists.build_quarterly_list), (ASC, lists.build_asc_list)):
+        chosen = [r["release_id"] for r in ids if r["list_kind"] == kind]
+        if chosen:
+            paths[kind] = sinks.publish(builder(CodeListTables(spark, root, release_ids=chosen)), f"{out}/{kind}")
+    finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    job = {QUARTERLY: "quarterly_load", ASC: "asc_load"}
+    events = []
+    for i, r in enumerate(sorted(ids, key=lambda r: r["release_id"])):
+        run = run_id_base + i
+        events.append((run, r["release_id"], job.get(r["list_kind"], r["list_kind"]), "started", started))
+        if r["list_kind"] in paths:
+            events.append((run, r["release_id"], job[r["list_kind"]], "committed", finished))
+    log = spark.createDataFrame(events, CodeListTables(spark, root).load_runs.schema)
+    paths["log"] = sinks.publish(log, f"{out}/load_runs")
+    return paths
+
+
 def resume_interrupted_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Releases that still need loading after failures, stops or no attempt at all."""
+    """Releases that still need loading after failures, stops or no attempt at all.
+
+    The listed releases are then loaded again and their runs logged below a new
+    output folder; the returned list is the state before that rerun.
+    """
+    from codeledger.session import run_dir
+    from codeledger.sources import sinks
+
     tables = CodeListTables(spark, root)
-    return pending_loads(tables.load_runs, tables.list_releases)
+    out = run_dir(spark, "resumed_loads")
+    listed = pending_loads(tables.load_runs, tables.list_releases)
+    sinks.publish(listed, f"{out}/pending")
+    pending = sinks.read_published(spark, f"{out}/pending", listed.schema)
+    next_run = tables.load_runs.agg(F.max("run_id")).collect()[0][0] or 0
+    rerun_pending(spark, root, pending, out, next_run + 1)
+    return pending
 
 
 def content_fingerprint(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeledger.schemas import INPUT_SCHEMAS
 from codeledger.session import prepare_session
@@ -39,15 +40,27 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+RELEASE_KEYED = {"list_releases", "sheet_layouts", "asc_sheet_rows", "anweb_sheet_rows", "load_runs"}
+
+
 class CodeListTables:
-    """The input tables of one data folder, read lazily with declared schemas."""
+    """The input tables of one data folder, read lazily with declared schemas.
+
+    With ``release_ids`` every release-keyed table is limited to those
+    releases; the filter is a literal ``IN`` list that reaches the Parquet scan,
+    so an incremental load of a few releases skips the row groups of all others.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, release_ids: list[int] | None = None):
         self.spark = prepare_session(spark)
         self.root = root.rstrip("/")
+        self.release_ids = None if release_ids is None else sorted(set(release_ids))
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        if self.release_ids is not None and name in RELEASE_KEYED:
+            df = df.where(F.col("release_id").isin(self.release_ids))
+        return df
 
     @property
     def list_releases(self) -> DataFrame:

@@ -155,7 +155,6 @@ def _run_list_loader(
     checkpoint: str,
     kind: str,
 ) -> None:
-    tables = CodeListTables(spark, root)
     builder = lists.build_asc_list if kind == ASC else lists.build_quarterly_list
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -165,7 +164,10 @@ def _run_list_loader(
         seen = read_batches(spark, f"{out}/paths", PATHS_SCHEMA)
         new = first_deliveries(batch.where(F.col("list_kind") == kind), seen).select("file_path", "release_id")
         new = new.checkpoint()
-        rows = builder(tables).join(new.select("release_id"), "release_id", "left_semi")
+        # A micro-batch holds the deliveries of a few arriving files, so its new
+        # release ids are few; as a literal filter they reach the sheet-row scans.
+        ids = [r["release_id"] for r in new.select("release_id").collect()]
+        rows = builder(CodeListTables(spark, root, release_ids=ids))
         write_batch(spark, rows, f"{out}/rows", batch_id)
         write_batch(spark, new, f"{out}/paths", batch_id)
 

@@ -65,3 +65,24 @@ def test_counts_and_loads_survive_restart(spark, tiny):
     ).where("_n = 1")
     expected = lists.build_asc_list(tables).join(first.select("release_id"), "release_id", "left_semi")
     assert sorted(map(tuple, loaded.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_rerun_pending_loads_and_logs_runs(spark, tiny):
+    from codeledger.plans.releases import pending_loads, rerun_pending
+    from codeledger.sources import sinks
+
+    tables = CodeListTables(spark, tiny)
+    pending = pending_loads(tables.load_runs, tables.list_releases)
+    out = tempfile.mkdtemp(prefix="run-")
+    paths = rerun_pending(spark, tiny, pending, out, 10**15)
+    log = spark.read.parquet(paths["log"])
+    kinds = {r["release_id"]: r["list_kind"] for r in pending.collect()}
+    assert {r["release_id"] for r in log.where("event = 'started'").collect()} == set(kinds)
+    # After the rerun's log is added, every release the rerun loaded is done.
+    after = pending_loads(tables.load_runs.unionByName(log), tables.list_releases)
+    assert after.count() == 0
+    if "quarterly" in paths:
+        q = spark.read.parquet(paths["quarterly"])
+        ids = {r[0] for r in q.select("release_id").distinct().collect()}
+        assert ids <= {k for k, v in kinds.items() if v == "quarterly"}
+    assert sinks.latest_version(spark, f"{out}/load_runs") is not None
