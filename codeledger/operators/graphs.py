@@ -70,18 +70,20 @@ def follow_chains(next_map: DataFrame, group: list[str]) -> DataFrame:
     nm = next_map.select(*group, "node", "next").checkpoint()
     has_next = nm.select(*group, "node")
     # 1. Loop nodes: repeatedly drop candidates without a predecessor among the candidates.
-    cand = nm.join(has_next.withColumnRenamed("node", "next"), [*group, "next"], "left_semi")
+    cand = nm.join(has_next.withColumnRenamed("node", "next"), [*group, "next"], "left_semi").checkpoint()
+    size = cand.count()
     round_no = 0
-    while True:
+    while size > 0:
         round_no += 1
         pointed = cand.select(*group, F.col("next").alias("node")).distinct()
         kept = cand.join(pointed, [*group, "node"], "left_semi")
         kept = kept.join(kept.select(*group, F.col("node").alias("next")), [*group, "next"], "left_semi")
-        kept = _cut(kept, round_no)
-        if kept.count() == cand.count():
-            cand = kept
-            break
+        kept = kept.checkpoint()
+        kept_size = kept.count()
         cand = kept
+        if kept_size == size:
+            break
+        size = kept_size
     loop_nodes = cand.select(*group, "node", "next")
     # 2. Loop length: walk each loop node forward until it returns to itself.
     walk = loop_nodes.select(*group, F.col("node").alias("start"), F.col("next").alias("cur"), F.lit(1).alias("steps"))
