@@ -196,20 +196,40 @@ def positional_cells(kind: str, names: list[str]) -> dict[str, Column]:
 MAX_STATIC_SELECTIONS = 32
 
 
+_SELECTIONS: dict[tuple, list[tuple[str, list[str]]]] = {}
+
+
+def _layouts_version(tables: CodeListTables) -> tuple:
+    """Identity of the stored layout table: its path and modification time."""
+    jvm = tables.spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables.paths["sheet_layouts"])
+    fs = path.getFileSystem(tables.spark.sparkContext._jsc.hadoopConfiguration())
+    return (tables.paths["sheet_layouts"], fs.getFileStatus(path).getModificationTime())
+
+
 def selections(tables: CodeListTables, kind: str) -> list[tuple[str, list[str]]]:
     """The distinct ``use_columns`` texts of the sheets of ``kind`` with their letters.
 
-    Read from the small layout table; at most ``MAX_STATIC_SELECTIONS + 1`` are fetched.
+    Read from the small layout table; at most ``MAX_STATIC_SELECTIONS + 1`` are
+    fetched. The answer is kept per layout table and modification time, so the
+    jobs of one session read it once. Selections of all releases are planned
+    even when the tables are limited to a few releases; extra ones select no rows.
     """
+    key = (_layouts_version(tables), kind)
+    if key in _SELECTIONS:
+        return _SELECTIONS[key]
     roles = [QUARTERLY] if kind == QUARTERLY else list(ASC_ROLES)
+    layouts_all = tables.spark.read.schema(tables.sheet_layouts.schema).parquet(tables.paths["sheet_layouts"])
     rows = (
-        tables.sheet_layouts.where(F.col("sheet_role").isin(*roles))
+        layouts_all.where(F.col("sheet_role").isin(*roles))
         .select("use_columns")
         .distinct()
         .limit(MAX_STATIC_SELECTIONS + 1)
         .collect()
     )
-    return [(r["use_columns"], parse_use_columns(r["use_columns"])) for r in rows]
+    found = [(r["use_columns"], parse_use_columns(r["use_columns"])) for r in rows]
+    _SELECTIONS[key] = found
+    return found
 
 
 def positional_select(
