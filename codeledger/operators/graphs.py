@@ -1,9 +1,8 @@
-"""Graph walks over code cross-references, as iterated DataFrame joins.
+"""Graph walks as iterated DataFrame joins that finish in few rounds.
 
-Both operators run a small number of join rounds whose count grows with the
-longest chain, not with the data. Every few rounds the working frame is
-checkpointed to the shared checkpoint folder, which cuts the lineage so a lost
-executor recomputes at most a few rounds.
+The number of rounds grows with the logarithm of the longest path, not with its
+length. Every round is checkpointed to the shared checkpoint folder, which keeps
+the plan short and lets work go on after an executor is lost.
 """
 
 from __future__ import annotations
@@ -11,45 +10,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
 
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    return df.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else df
+def _fingerprint(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*edges.columns).cast("decimal(38,0)"))).first()
+    return tuple(row)
 
 
 def connected_components(edges: DataFrame, group: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node reachable from it, per ``group``.
 
-    ``edges`` holds undirected links (both directions are added here). Labels
-    start as the node itself and take the smallest label among neighbours each
-    round until no label changes; the number of rounds is bounded by the
-    largest component's diameter.
+    ``edges`` holds undirected links; a link from a node to itself lists a node
+    that may have no other. Each round first hangs every node's larger
+    neighbours, then its smaller ones, on the smallest neighbour, until every
+    component is a star around its smallest node. Minima are aggregated
+    partially and joined back, so a node with very many neighbours is never
+    gathered in one task.
     """
-    links = edges.select(*group, F.col(src).alias("node"), F.col(dst).alias("nbr"))
-    links = links.unionByName(links.select(*group, F.col("nbr").alias("node"), F.col("node").alias("nbr"))).distinct()
-    links = links.checkpoint()
-    labels = links.select(*group, "node").distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    round_no = 0
+    given = edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint()
+    links = given.where(F.col("a") != F.col("b")).select(*group, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    before = None
     while True:
-        round_no += 1
-        offers = (
-            links.join(labels, [*group, "node"])
-            .groupBy(*group, F.col("nbr").alias("node"))
-            .agg(F.min("label").alias("offer"))
+        both = links.unionByName(links.select(*group, F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy(*group, "a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        larger = both.join(low, [*group, "a"]).where(F.col("b") > F.col("a"))
+        links = larger.select(*group, F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        low = links.groupBy(*group, "a").agg(F.min("b").alias("low"))
+        smaller = links.join(low, [*group, "a"])
+        links = (
+            smaller.where(F.col("b") != F.col("low"))
+            .select(*group, F.col("b").alias("a"), F.col("low").alias("b"))
+            .unionByName(low.select(*group, "a", F.col("low").alias("b")))
+            .distinct()
+            .checkpoint()
         )
-        updated = labels.join(offers, [*group, "node"], "left").select(
-            *group,
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new_label"),
-            F.col("label").alias("old_label"),
+        now = _fingerprint(links)
+        if now == before:
+            break
+        before = now
+    nodes = given.select(*group, F.col("a").alias("node")).unionByName(given.select(*group, F.col("b").alias("node"))).distinct()
+    labels = links.select(*group, F.col("a").alias("node"), F.col("b").alias("label"))
+    return nodes.join(labels, [*group, "node"], "left").select(*group, "node", F.coalesce("label", "node").alias("label"))
+
+
+def _loop_nodes(steps: DataFrame, group: list[str]) -> DataFrame:
+    """The nodes on loops: what is still reached when the walk's length doubles again and again."""
+    reached = None
+    while True:
+        ends = steps.select(*group, F.col("next").alias("node")).distinct()
+        now = ends.count()
+        if now == reached or now == 0:
+            return ends
+        reached = now
+        onward = steps.select(*group, F.col("node").alias("next"), F.col("next").alias("after"))
+        steps = steps.join(onward, [*group, "next"]).select(*group, "node", F.col("after").alias("next")).checkpoint()
+
+
+def _loop_lengths(loop: DataFrame, group: list[str]) -> DataFrame:
+    """Each loop node with the number of nodes on its loop, which share their smallest member."""
+    walk = loop.select(*group, "node", "next", F.least("node", "next").alias("low")).checkpoint()
+    while True:
+        onward = walk.select(*group, F.col("node").alias("next"), F.col("next").alias("after"), F.col("low").alias("low2"))
+        walk = (
+            walk.join(onward, [*group, "next"])
+            .select(*group, "node", F.col("after").alias("next"), F.least("low", "low2").alias("low"), (F.col("low2") < F.col("low")).alias("moved"))
+            .checkpoint()
         )
-        updated = _cut(updated, round_no)
-        changed = updated.where(F.col("new_label") != F.col("old_label")).limit(1).count()
-        labels = updated.select(*group, "node", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels
+        if walk.where("moved").limit(1).count() == 0:
+            break
+    sizes = walk.groupBy(*group, "low").agg(F.count(F.lit(1)).cast("int").alias("loop_len"))
+    return walk.join(sizes, [*group, "low"]).select(*group, "node", "loop_len")
 
 
 def follow_chains(next_map: DataFrame, group: list[str]) -> DataFrame:
@@ -61,71 +90,30 @@ def follow_chains(next_map: DataFrame, group: list[str]) -> DataFrame:
     for a loop, the steps up to and including the one reaching a repeated node)
     and ``in_cycle``.
 
-    The walk first finds the nodes on loops by peeling away nodes that no
-    other looping-candidate points to, then measures each loop's length, and
-    finally walks every start until it reaches a node without a successor or a
-    loop node. A start that reaches loop node ``e`` after ``t`` steps took
-    ``t + length(loop of e)`` steps when it first met a repeated node.
+    All walks double their length each round. With the loops cut out, every walk
+    ends: at a node without a successor, or at the loop node where it would
+    start to repeat itself after one more turn.
     """
-    nm = next_map.select(*group, "node", "next").checkpoint()
-    has_next = nm.select(*group, "node")
-    # 1. Loop nodes: repeatedly drop candidates without a predecessor among the candidates.
-    cand = nm.join(has_next.withColumnRenamed("node", "next"), [*group, "next"], "left_semi").checkpoint()
-    size = cand.count()
-    round_no = 0
-    while size > 0:
-        round_no += 1
-        pointed = cand.select(*group, F.col("next").alias("node")).distinct()
-        kept = cand.join(pointed, [*group, "node"], "left_semi")
-        kept = kept.join(kept.select(*group, F.col("node").alias("next")), [*group, "next"], "left_semi")
-        kept = kept.checkpoint()
-        kept_size = kept.count()
-        cand = kept
-        if kept_size == size:
-            break
-        size = kept_size
-    loop_nodes = cand.select(*group, "node", "next")
-    # 2. Loop length: walk each loop node forward until it returns to itself.
-    walk = loop_nodes.select(*group, F.col("node").alias("start"), F.col("next").alias("cur"), F.lit(1).alias("steps"))
-    lengths = None
-    round_no = 0
+    steps = next_map.select(*group, "node", "next").checkpoint()
+    on_loop = _loop_nodes(steps, group).checkpoint()
+    lengths = _loop_lengths(steps.join(on_loop, [*group, "node"], "left_semi"), group).checkpoint()
+    walks = steps.join(on_loop, [*group, "node"], "left_anti").select(*group, "node", F.col("next").alias("end"), F.lit(1).alias("hops"))
     while True:
-        round_no += 1
-        done = walk.where(F.col("cur") == F.col("start")).select(*group, F.col("start").alias("node"), F.col("steps").alias("loop_len"))
-        lengths = done if lengths is None else lengths.unionByName(done)
-        walk = (
-            walk.where(F.col("cur") != F.col("start"))
-            .join(loop_nodes.select(*group, F.col("node").alias("cur"), F.col("next").alias("nxt")), [*group, "cur"])
-            .select(*group, "start", F.col("nxt").alias("cur"), (F.col("steps") + 1).alias("steps"))
+        onward = walks.select(*group, F.col("node").alias("end"), F.col("end").alias("end2"), F.col("hops").alias("hops2"))
+        walks = (
+            walks.join(onward, [*group, "end"], "left")
+            .select(*group, "node", F.coalesce("end2", "end").alias("end"), (F.col("hops") + F.coalesce("hops2", F.lit(0))).alias("hops"), F.col("end2").isNotNull().alias("moved"))
+            .checkpoint()
         )
-        walk = _cut(walk, round_no)
-        lengths = _cut(lengths, round_no)
-        if walk.limit(1).count() == 0:
+        if walks.where("moved").limit(1).count() == 0:
             break
-    lengths = lengths.checkpoint()
-    # 3. Walk every start until a node without a successor or a loop node.
-    state = nm.select(*group, F.col("node").alias("start"), F.col("node").alias("cur"), F.lit(0).alias("hops"))
-    results = None
-    round_no = 0
-    loops = lengths.select(*group, F.col("node").alias("cur"), "loop_len")
-    succ = nm.select(*group, F.col("node").alias("cur"), F.col("next").alias("nxt"))
-    while True:
-        round_no += 1
-        tagged = state.join(loops, [*group, "cur"], "left").join(succ, [*group, "cur"], "left")
-        tagged = _cut(tagged, round_no)
-        finished = tagged.where(F.col("loop_len").isNotNull() | F.col("nxt").isNull()).select(
-            *group,
-            F.col("start").alias("node"),
-            F.when(F.col("loop_len").isNull(), F.col("cur")).alias("final_code"),
-            F.when(F.col("loop_len").isNull(), F.col("hops")).otherwise(F.col("hops") + F.col("loop_len")).cast("int").alias(
-                "hops"
-            ),
-            F.col("loop_len").isNotNull().alias("in_cycle"),
-        )
-        results = finished if results is None else results.unionByName(finished)
-        results = _cut(results, round_no)
-        state = tagged.where(F.col("loop_len").isNull() & F.col("nxt").isNotNull()).select(
-            *group, "start", F.col("nxt").alias("cur"), (F.col("hops") + 1).alias("hops")
-        )
-        if state.limit(1).count() == 0:
-            return results
+    entered = lengths.select(*group, F.col("node").alias("end"), "loop_len")
+    tails = walks.join(entered, [*group, "end"], "left").select(
+        *group,
+        "node",
+        F.when(F.col("loop_len").isNull(), F.col("end")).alias("final_code"),
+        (F.col("hops") + F.coalesce("loop_len", F.lit(0))).cast("int").alias("hops"),
+        F.col("loop_len").isNotNull().alias("in_cycle"),
+    )
+    turns = lengths.select(*group, "node", F.lit(None).cast(steps.schema["next"].dataType).alias("final_code"), F.col("loop_len").alias("hops"), F.lit(True).alias("in_cycle"))
+    return tails.unionByName(turns)
