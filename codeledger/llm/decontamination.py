@@ -101,9 +101,14 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
     def places(item: Column) -> Column:
         def of(n: int) -> Column:
-            common = F.array_intersect(item["windows"], F.col(f"runs_{n}"))
-            at = F.transform(F.col(f"runs_{n}"), lambda h, i: F.when(F.array_contains(common, h), F.struct(i.alias("at"), F.lit(n).alias("len"))))
-            return F.when(F.size(common) > 0, F.filter(at, lambda x: x.isNotNull()))
+            runs = F.col(f"runs_{n}")
+
+            def found(common: Column) -> Column:
+                at = F.transform(runs, lambda h, i: F.when(F.array_contains(common, h), F.struct(i.alias("at"), F.lit(n).alias("len"))))
+                return F.when(F.size(common) > 0, F.filter(at, lambda x: x.isNotNull()))
+
+            # The array around it makes the intersection a variable, which is computed once and not for every run.
+            return F.transform(F.array(F.array_intersect(item["windows"], runs)), found)[0]
 
         return F.coalesce(*[F.when(item["len"] == n, of(n)) for n in lengths])
 

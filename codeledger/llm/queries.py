@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeledger.llm import byte_bpe, decontamination, quality_rules, sharding, token_counts, token_files, warc
-from codeledger.llm.texts import stored, tokenizer_file
+from codeledger.llm import byte_bpe, decontamination, jaccard_join, line_quality, quality_rules, sharding, token_counts, token_files, toxic_spans, warc
+from codeledger.llm.texts import held_out, stored, tokenizer_file
 from codeledger.session import run_dir
 
 
@@ -59,3 +59,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     digest = F.sha2(F.array_join("item_ids", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by 3-word shingle sets of at least 90 percent similarity, each with its component."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def _classified(spark: SparkSession, folder: str, classifier, threshold: float) -> DataFrame:
+    docs = _table(spark, folder, "documents")
+    model = classifier.train_on(docs, _table(spark, folder, "labels"))
+    scores = docs.select("doc_id", held_out("doc_id").alias("held_out"), classifier.scored(F.col("text"), model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality, from its lines."""
+    return _classified(spark, folder, line_quality, 0.3)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, from its words."""
+    return _classified(spark, folder, toxic_spans, 0.5)
