@@ -14,12 +14,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeledger.llm.texts import stored
+from codeledger.llm.texts import small_side, stored
 
 WINDOW = 10
 GRAM = 5
-#: Fingerprints up to which the benchmark's side is broadcast, at about 50 bytes each; beyond, both sides are shuffled.
-BROADCAST_ROWS = 500_000
 
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -86,38 +84,31 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     key = [F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text_key")]
     marked = docs.select(*key, words(F.col(text_col)).alias("words"))
     marked = stored(_fingerprints(marked, short).select("id", "text_key", F.size("words").cast("long").alias("n_words"), "marks"), "document_fingerprints")
-    small = item_marks.count() <= BROADCAST_ROWS
-    pairs = marked.select("id", "text_key", F.explode("marks").alias("mark")).join(F.broadcast(item_marks) if small else item_marks, "mark")
+    pairs = marked.select("id", "text_key", F.explode("marks").alias("mark")).join(small_side(item_marks), "mark")
     pairs = pairs.select("id", "text_key", "item").distinct()
 
     # Exact matching of the documents and items that share a fingerprint.
     windows = found.select("item", "len", F.coalesce(*[F.when(F.col("len") == n, grams("words", n)) for n in lengths]).alias("windows"))
-    texts = docs.select(*key, F.col(text_col).alias("text")).dropDuplicates(["id", "text_key"])
-    wanted = pairs.join(windows, "item").groupBy("id", "text_key").agg(F.collect_list(F.struct("item", "len", "windows")).alias("items"))
-    both = texts.withColumnsRenamed({"id": "_id", "text_key": "_key"}).join(wanted, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key")))
-    both = both.select("id", "text_key", "items", words(F.col("text")).alias("words"))
+    wanted = stored(pairs.groupBy("id", "text_key").agg(F.collect_set("item").alias("wanted")), "suspect_documents")
+    texts = docs.select(key[0].alias("_id"), key[1].alias("_key"), F.col(text_col).alias("text"))
+    both = texts.join(small_side(wanted), F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key"))).dropDuplicates(["id", "text_key"])
+    both = both.select("id", "text_key", words(F.col("text")).alias("words"), F.explode("wanted").alias("item")).join(windows, "item")
     for n in lengths:
         both = both.withColumn(f"runs_{n}", grams("words", n))
 
-    def places(item: Column) -> Column:
-        def of(n: int) -> Column:
-            runs = F.col(f"runs_{n}")
+    def places(n: int) -> Column:
+        runs = F.col(f"runs_{n}")
 
-            def found(common: Column) -> Column:
-                at = F.transform(runs, lambda h, i: F.when(F.array_contains(common, h), F.struct(i.alias("at"), F.lit(n).alias("len"))))
-                return F.when(F.size(common) > 0, F.filter(at, lambda x: x.isNotNull()))
+        def found_at(common: Column) -> Column:
+            at = F.transform(runs, lambda h, i: F.when(F.array_contains(common, h), F.struct(i.alias("at"), F.lit(n).alias("len"))))
+            return F.filter(at, lambda x: x.isNotNull())
 
-            # The array around it makes the intersection a variable, which is computed once and not for every run.
-            return F.transform(F.array(F.array_intersect(item["windows"], runs)), found)[0]
+        # The array around it makes the intersection a variable, which is computed once and not for every run.
+        return F.transform(F.array(F.array_intersect("windows", runs)), found_at)[0]
 
-        return F.coalesce(*[F.when(item["len"] == n, of(n)) for n in lengths])
-
-    hits = both.select("id", "text_key", F.filter(F.transform("items", lambda x: F.struct(x["item"].alias("item"), places(x).alias("places"))), lambda x: x["places"].isNotNull()).alias("hits"))
-    hits = hits.where(F.size("hits") > 0).select(
-        F.col("id").alias("_id"),
-        F.col("text_key").alias("_key"),
-        _covered(F.array_distinct(F.flatten("hits.places"))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct("hits.item")).alias("item_ids"),
+    hits = both.select("id", "text_key", "item", F.coalesce(*[F.when(F.col("len") == n, places(n)) for n in lengths]).alias("places"))
+    hits = hits.where(F.size("places") > 0).groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        _covered(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("item_ids")
     )
     result = marked.join(hits, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     return result.select(F.col("id").alias(id_col), "text_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
@@ -126,4 +117,5 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` in which no benchmark window occurs, with their columns as they are."""
     found = contamination(docs, items, id_col, text_col).where("n_hit > 0").select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct()
+    found = small_side(stored(found, "contaminated_documents"))
     return docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("_key")), "left_anti")

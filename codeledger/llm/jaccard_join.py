@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeledger.llm.pretokens import Memo
-from codeledger.llm.texts import slices, stored, text_rows
+from codeledger.llm.texts import slices, small_side, stored, text_rows
 from codeledger.operators.graphs import connected_components
 
 #: MinHash values of a set, and the bands made of them: how many, and of how many values each. At either
@@ -154,7 +154,8 @@ def similar_documents(docs: DataFrame, n: int, percent: int, id_col: str = "doc_
     task = F.when(F.col("blocks") > 1, F.struct("family", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
     task = F.coalesce(task, F.struct(F.pmod(F.xxhash64("family"), F.lit(packs)).alias("family"), F.lit(-1).alias("a"), F.lit(-1).alias("b")))
     member = member.select("rep", "family", (F.col("blocks") > 1).alias("split"), task.alias("task"))
-    texts = text_rows(docs, id_col, text_col).join(member.groupBy("rep").agg(F.collect_list(F.struct("family", "split", "task")).alias("tasks")), F.col("id") == F.col("rep"))
+    member = stored(member.groupBy("rep").agg(F.collect_list(F.struct("family", "split", "task")).alias("tasks")), "comparisons")
+    texts = text_rows(docs, id_col, text_col).join(small_side(member), F.col("id") == F.col("rep"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = word_hashes()
@@ -196,7 +197,10 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
 
     Of rows repeated under an id one stays; rows without an id all stay.
     """
-    found = similar_documents(docs, n, percent, id_col, text_col)
-    stay = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_stays")).distinct()
-    kept = docs.join(stay, F.col(id_col) == F.col("_stays"), "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    found = stored(similar_documents(docs, n, percent, id_col, text_col).select(F.col(id_col).alias("_id"), "component_id"), "components").where("_id IS NOT NULL")
+    by_id = F.col(id_col) == F.col("_id")
+    copies = found.where("_id != component_id").select("_id").distinct()
+    repeated = found.groupBy("_id").count().where("count > 1").drop("count")
+    rest = docs.join(small_side(copies), by_id, "left_anti")
+    twice = small_side(repeated)
+    return rest.join(twice, by_id, "left_anti").unionByName(rest.join(twice, by_id, "left_semi").dropDuplicates([id_col]))

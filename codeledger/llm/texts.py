@@ -43,3 +43,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of ids and short lists up to which a side of a join is broadcast, some 50 MB at most.
+SMALL_SIDE = 500_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df``, to be broadcast if it has few rows; else Spark joins it as any other. It is counted, so it should be cheap to read."""
+    return F.broadcast(df) if df.count() <= SMALL_SIDE else df
