@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codeledger.plans import lists
 from codeledger.schemas import ASC_LIST_COLUMNS, ASC_LIST_SCHEMA
-from codeledger.session import run_dir
+from codeledger.session import job_dir, run_dir
 from codeledger.sources import sinks
 from codeledger.sources.sheets import ASC, ASC_ROLES, accepted_releases, rejected_releases
 from codeledger.sources.tables import CodeListTables
@@ -36,7 +36,7 @@ def build_asc_list(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the ASC list as a new CSV version with a header and read the newest version back."""
-    base = run_dir(spark, "asc_list_csv")
+    base = job_dir(spark, "asc_list_csv", root)
     sinks.publish(asc_list(spark, root), base, fmt="csv")
     return sinks.read_published(spark, base, ASC_LIST_SCHEMA, fmt="csv")
 

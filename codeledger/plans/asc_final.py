@@ -17,7 +17,7 @@ from codeledger.operators.upsert import repeated_keys, upsert
 from codeledger.plans import lists
 from codeledger.plans.quarterly import year_lookback
 from codeledger.schemas import ASC_FINAL_COLUMNS, ASC_FINAL_KEY, ASC_FINAL_UPDATE, INPUT_SCHEMAS
-from codeledger.session import run_dir
+from codeledger.session import job_dir, run_dir
 from codeledger.sources import sinks
 from codeledger.sources.tables import CodeListTables, scan_table
 
@@ -168,8 +168,10 @@ def merge_asc_final(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the merged ASC final table as a new version and read the newest complete version."""
-    return merge_asc_final(spark, root)
+    """Merge into the stored ASC final table, publish the result at its lasting place, and read the newest complete version."""
+    base = job_dir(spark, "asc_final_published", root)
+    sinks.publish(merge_asc_final(spark, root), base)
+    return sinks.read_published(spark, base, TARGET_SCHEMA)
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,8 @@ from codeledger.functions import (
     to_text,
 )
 from codeledger.schemas import QUARTERLY_DATE_LETTERS, QUARTERLY_SHEET_NAMES
-from codeledger.sources import sheets
+from codeledger.session import job_dir
+from codeledger.sources import sheets, sinks
 from codeledger.sources.sheets import ASC, QUARTERLY, cell, null_tokens_of
 from codeledger.sources.tables import CodeListTables
 
@@ -126,8 +127,14 @@ def workbook_row_cap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_sheet_headers(spark: SparkSession, root: str) -> DataFrame:
-    """Every checked header cell of every sheet, whether it is as expected, and the release verdict."""
-    return sheets.header_checks(CodeListTables(spark, root)).select(
+    """Every checked header cell of every sheet, whether it is as expected, and the release verdict.
+
+    The rejected releases of both kinds, with the checks they failed, are published beside it.
+    """
+    tables = CodeListTables(spark, root)
+    rejected = sheets.rejected_releases(tables, ASC).unionByName(sheets.rejected_releases(tables, QUARTERLY))
+    sinks.publish(rejected, job_dir(spark, "rejected_releases", root))
+    return sheets.header_checks(tables).select(
         "release_id", "sheet_name", "column_letter", "expected", "found", "ok", "release_ok"
     )
 
@@ -195,9 +202,9 @@ def replace_literal_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slice_text_query(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct action date cell cut by position into year, month and day text."""
-    raw = _distinct_quarterly_cells(spark, root, "AT")
-    t = replace_literal(F.col("raw"), ".0")
+    """Each distinct action date cell, freed of every ``.0``, cut by position into year, month and day text."""
+    raw = _distinct_quarterly_cells(spark, root, "AT").select(replace_literal(F.col("raw"), ".0").alias("raw")).distinct()
+    t = F.col("raw")
     return raw.select(
         "raw",
         slice_text(t, 1, 4).alias("year_part"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from codeledger.functions import run_date
 from codeledger.plans import lists
+from codeledger.sources.sheets import QUARTERLY, accepted_releases
 from codeledger.sources.tables import CodeListTables
 
 
@@ -168,12 +169,7 @@ def codes_as_of(spark: SparkSession, root: str, as_of: dt.date = dt.date(2022, 3
     """Each publisher's code list as it stood on ``as_of``: its latest published release by then."""
     tables = CodeListTables(spark, root)
     q = lists.build_quarterly_list(tables)
-    rel = (
-        q.select("release_id")
-        .distinct()
-        .join(tables.list_releases.select("release_id", "publisher_id", "published_on", "release_month"), "release_id")
-        .where(F.col("published_on") <= run_date(as_of))
-    )
+    rel = accepted_releases(tables, QUARTERLY).where(F.col("published_on") <= run_date(as_of))
     latest = rel.groupBy("publisher_id").agg(F.max("published_on").alias("published_on"))
     chosen = rel.join(latest, ["publisher_id", "published_on"]).select("release_id", "release_month")
     return (

@@ -33,7 +33,9 @@ from codeledger.schemas import (
 from codeledger.sources.sheets import (
     ASC,
     QUARTERLY,
+    STORED_LETTERS,
     accepted_releases,
+    cell,
     null_tokens_of,
     data_rows,
     positional_select,
@@ -47,12 +49,13 @@ def quarterly_rows(tables: CodeListTables) -> DataFrame:
     """Named data rows of accepted quarterly releases, null tokens applied, blank rows dropped.
 
     This is the list before any cleaning or de-duplication: one row per stored
-    data row with ``sheet_row`` and the release columns. A layout that does not
-    select exactly 46 letters cannot be named by position and yields no rows.
+    data row with ``sheet_row`` and the release columns. The list stands in the
+    sheet columns A and D to AV, whatever else a layout selects.
     """
     acc = accepted_releases(tables, QUARTERLY).select(*RELEASE_COLUMNS)
     rows = data_rows(tables, QUARTERLY).join(acc, "release_id")
-    named = positional_select(tables, rows, QUARTERLY, QUARTERLY_SHEET_NAMES, exact_count=True)
+    letters = [x for x in STORED_LETTERS[QUARTERLY] if x not in ("B", "C")]
+    named = rows.withColumns({name: F.col(cell(x)) for name, x in zip(QUARTERLY_SHEET_NAMES, letters, strict=True)})
     return (
         named.select(
             *RELEASE_COLUMNS,
@@ -85,7 +88,7 @@ def build_quarterly_list(tables: CodeListTables, check_length: bool = False) ->
 def asc_rows(tables: CodeListTables) -> DataFrame:
     """Code and description rows of accepted ASC releases, tokens applied, blank rows dropped."""
     acc = accepted_releases(tables, ASC).select(*RELEASE_COLUMNS)
-    rows = positional_select(tables, data_rows(tables, ASC).join(acc, "release_id"), ASC, ["code", "description"])
+    rows = positional_select(data_rows(tables, ASC).join(acc, "release_id"), ASC, ["code", "description"])
     return (
         rows.select(
             *RELEASE_COLUMNS,

@@ -25,9 +25,9 @@ from codeledger.functions import (
 )
 from codeledger.plans import lists
 from codeledger.schemas import QUARTERLY_DATE_COLUMNS, QUARTERLY_DATE_LETTERS, QUARTERLY_LIST_SCHEMA
-from codeledger.session import run_dir
+from codeledger.session import job_dir, run_dir
 from codeledger.sources import sinks
-from codeledger.sources.sheets import QUARTERLY, rejected_releases
+from codeledger.sources.sheets import QUARTERLY, accepted_releases, rejected_releases
 from codeledger.sources.tables import CodeListTables
 
 LIST_COLUMNS = QUARTERLY_LIST_SCHEMA.fieldNames()
@@ -64,7 +64,7 @@ def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
     Earlier versions are replaced for readers but never deleted, so a reader of
     an older version is never cut off.
     """
-    base = f"{run_dir(spark, 'quarterly_list_parquet')}"
+    base = job_dir(spark, "quarterly_list_parquet", root)
     sinks.publish(quarterly_list(spark, root), base)
     return sinks.read_published(spark, base, QUARTERLY_LIST_SCHEMA)
 
@@ -102,7 +102,9 @@ def drop_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     distinct = (
         lists.build_quarterly_list(tables).groupBy("release_id").agg(F.count(F.lit(1)).alias("rows_distinct"))
     )
-    return rows_in.join(distinct, "release_id")
+    accepted = accepted_releases(tables, QUARTERLY).select("release_id")  # some have no data rows at all
+    counts = accepted.join(rows_in, "release_id", "left").join(distinct, "release_id", "left")
+    return counts.na.fill(0, ["rows_in", "rows_distinct"])
 
 
 def filter_code_length(spark: SparkSession, root: str) -> DataFrame:

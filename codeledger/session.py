@@ -7,7 +7,7 @@ Only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -78,18 +78,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/codeledger/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """The stable output folder of ``job`` below the shared folder, kept across runs."""
-    return f"{shared_dir(spark)}/codeledger/{job}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create a local folder's parents; remote file systems create them on write."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting output folder of ``job`` on the tables below ``source``: each run publishes a new version there."""
+    return f"{shared_dir(spark)}/codeledger/{job}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"

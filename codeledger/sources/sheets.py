@@ -93,33 +93,6 @@ def letter_index(name: str) -> int:
     return n
 
 
-def parse_use_columns(text: str) -> list[str]:
-    """Python twin of :func:`column_letters`, used to plan the few distinct selections."""
-    number = letter_index
-
-    def letters(n: int) -> str:
-        out = ""
-        while n > 0:
-            n, r = divmod(n - 1, 26)
-            out = chr(65 + r) + out
-        return out
-
-    seen: list[int] = []
-    for item in text.split(","):
-        item = item.strip().upper()
-        if not item:
-            continue
-        if ":" in item:
-            lo, hi = item.split(":", 1)[0], item.split(":", 1)[1].split(":")[0]
-            a, b = number(lo), number(hi)
-            step = 1 if b >= a else -1
-            nums = list(range(a, b + step, step))
-        else:
-            nums = [number(item)]
-        seen.extend(x for x in nums if x not in seen)
-    return [letters(x) for x in seen]
-
-
 def layouts(tables: CodeListTables) -> DataFrame:
     """Sheet layouts with their selected letters and column numbers."""
     return tables.sheet_layouts.withColumns(
@@ -147,7 +120,7 @@ def sheet_rows(tables: CodeListTables, kind: str, letters: list[str] | None = No
     """
     keep = STORED_LETTERS[kind] if letters is None else letters
     lay = tables.sheet_layouts.select(
-        "release_id", "sheet_name", "sheet_role", "header_row", "row_cap", "use_columns"
+        "release_id", "sheet_name", "sheet_role", "header_row", "row_cap", column_numbers(F.col("use_columns")).alias("col_numbers")
     )
     if kind == QUARTERLY:
         rows = spread(tables.anweb_sheet_rows.select("release_id", "sheet_row", *[cell(x) for x in keep]))
@@ -177,95 +150,18 @@ def data_rows(tables: CodeListTables, kind: str, letters: list[str] | None = Non
     return sheet_rows(tables, kind, letters).where(data_region())
 
 
-def positional_cells(kind: str, names: list[str]) -> dict[str, Column]:
-    """Name the sheet's selected cells by position: the i-th letter gets ``names[i]``.
-
-    This general form looks every cell up through the row's own layout. Letters
-    beyond the stored columns, or a selection shorter than ``names``, give null
-    cells. :func:`positional_select` plans the common case more cheaply.
-    """
-    cells = F.array(*[F.col(cell(x)) for x in STORED_LETTERS[kind]])
-    return {
-        name: F.try_element_at(cells, F.try_element_at(F.col("col_numbers"), F.lit(i + 1)))
-        for i, name in enumerate(names)
-    }
-
-
-# Above this many distinct column selections, rows are named through the general
-# per-row lookup instead of one plain projection per selection.
-MAX_STATIC_SELECTIONS = 32
-
-
-_SELECTIONS: dict[tuple, list[tuple[str, list[str]]]] = {}
-
+def selected(letter: str) -> Column:
+    """The row's cell at ``letter``, null where its own layout does not select that column."""
+    return F.when(F.array_contains("col_numbers", letter_index(letter)), F.col(cell(letter)))
 
-def _layouts_version(tables: CodeListTables) -> tuple:
-    """Identity of the stored layout table: its path and modification time."""
-    jvm = tables.spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(tables.paths["sheet_layouts"])
-    fs = path.getFileSystem(tables.spark.sparkContext._jsc.hadoopConfiguration())
-    return (tables.paths["sheet_layouts"], fs.getFileStatus(path).getModificationTime())
 
+def positional_select(rows: DataFrame, kind: str, names: list[str]) -> DataFrame:
+    """Add ``names`` to ``rows`` by position: the i-th column that the row's own layout selects gets ``names[i]``.
 
-def selections(tables: CodeListTables, kind: str) -> list[tuple[str, list[str]]]:
-    """The distinct ``use_columns`` texts of the sheets of ``kind`` with their letters.
-
-    Read from the small layout table; at most ``MAX_STATIC_SELECTIONS + 1`` are
-    fetched. The answer is kept per layout table and modification time, so the
-    jobs of one session read it once. Selections of all releases are planned
-    even when the tables are limited to a few releases; extra ones select no rows.
-    """
-    key = (_layouts_version(tables), kind)
-    if key in _SELECTIONS:
-        return _SELECTIONS[key]
-    roles = [QUARTERLY] if kind == QUARTERLY else list(ASC_ROLES)
-    layouts_all = tables.spark.read.schema(tables.sheet_layouts.schema).parquet(tables.paths["sheet_layouts"])
-    rows = (
-        layouts_all.where(F.col("sheet_role").isin(*roles))
-        .select("use_columns")
-        .distinct()
-        .limit(MAX_STATIC_SELECTIONS + 1)
-        .collect()
-    )
-    found = [(r["use_columns"], parse_use_columns(r["use_columns"])) for r in rows]
-    _SELECTIONS[key] = found
-    return found
-
-
-def positional_select(
-    tables: CodeListTables, rows: DataFrame, kind: str, names: list[str], exact_count: bool = False
-) -> DataFrame:
-    """Add ``names`` to ``rows`` by position in each row's column selection.
-
-    Sheets share few distinct selections (a list format has one or two), so each
-    distinct ``use_columns`` text becomes a plain projection of stored columns:
-    Parquet reads only those columns and the expressions stay in generated code.
-    Past ``MAX_STATIC_SELECTIONS`` of them, the general per-row lookup names the
-    rows instead. With ``exact_count``, sheets whose selection does not have
-    exactly ``len(names)`` letters give no rows.
+    A selection shorter than ``names``, or a column that is not stored, gives null cells.
     """
-    specs = selections(tables, kind)
-    stored = set(STORED_LETTERS[kind])
-    if len(specs) > MAX_STATIC_SELECTIONS:
-        rows = rows.withColumn("col_numbers", column_numbers(F.col("use_columns")))
-        if exact_count:
-            rows = rows.where(F.size("col_numbers") == len(names))
-        return rows.withColumns(positional_cells(kind, names)).drop("col_numbers")
-    parts = []
-    for text, letters in specs:
-        if exact_count and len(letters) != len(names):
-            continue
-        cols = {}
-        for i, name in enumerate(names):
-            letter = letters[i] if i < len(letters) else None
-            cols[name] = F.col(cell(letter)) if letter in stored else F.lit(None).cast("string")
-        parts.append(rows.where(F.col("use_columns") == text).withColumns(cols))
-    if not parts:
-        return rows.where(F.lit(False)).withColumns({n: F.lit(None).cast("string") for n in names})
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*[F.col(cell(x)) for x in STORED_LETTERS[kind]])
+    return rows.withColumns({name: F.try_element_at(cells, F.try_element_at("col_numbers", F.lit(i + 1))) for i, name in enumerate(names)})
 
 
 def null_tokens_of(name: str, kind: str) -> Column:
@@ -285,39 +181,9 @@ def apply_null_tokens(c: Column, kind: str) -> Column:
 
 def scan_cells(tables: CodeListTables, kind: str) -> DataFrame:
     """Long form of the data region: one row per data row and selected, non-null cell."""
-    rows = data_rows(tables, kind)
-    specs = selections(tables, kind)
-    stored = set(STORED_LETTERS[kind])
-    parts = []
-    if len(specs) > MAX_STATIC_SELECTIONS:
-        cells = F.array(*[F.col(cell(x)) for x in STORED_LETTERS[kind]])
-        nums = column_numbers(F.col("use_columns"))
-        pairs = F.transform(
-            nums,
-            lambda n: F.struct(number_letter(n).alias("column_letter"), F.try_element_at(cells, n).alias("cell_value")),
-        )
-        parts.append(rows.select("release_id", "sheet_name", "sheet_row", F.inline(pairs)))
-    else:
-        for text, letters in specs:
-            pairs = F.array(
-                *[
-                    F.struct(
-                        F.lit(x).alias("column_letter"),
-                        (F.col(cell(x)) if x in stored else F.lit(None).cast("string")).alias("cell_value"),
-                    )
-                    for x in letters
-                ]
-            )
-            parts.append(
-                rows.where(F.col("use_columns") == text).select("release_id", "sheet_name", "sheet_row", F.inline(pairs))
-            )
-    if not parts:
-        return rows.select("release_id", "sheet_name", "sheet_row", F.lit("").alias("column_letter"),
-                           F.lit(None).cast("string").alias("cell_value")).where(F.lit(False))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("cell_value").isNotNull())
+    pairs = F.array(*[F.struct(F.lit(x).alias("column_letter"), selected(x).alias("cell_value")) for x in STORED_LETTERS[kind]])
+    cells = data_rows(tables, kind).select("release_id", "sheet_name", "sheet_row", F.inline(pairs))
+    return cells.where(F.col("cell_value").isNotNull())
 
 
 def letter_cells(tables: CodeListTables, kind: str, letters: list[str]) -> DataFrame:
@@ -325,48 +191,17 @@ def letter_cells(tables: CodeListTables, kind: str, letters: list[str]) -> DataF
 
     Only the stored columns of ``letters`` are read.
     """
-    rows = data_rows(tables, kind, letters)
-    parts = []
-    for text, selected in selections(tables, kind):
-        cols = {cell(x): (F.col(cell(x)) if x in selected else F.lit(None).cast("string")) for x in letters}
-        parts.append(rows.where(F.col("use_columns") == text).withColumns(cols))
-    if len(parts) > MAX_STATIC_SELECTIONS or not parts:
-        nums = column_numbers(F.col("use_columns"))
-        return rows.withColumns(
-            {cell(x): F.when(F.array_contains(nums, letter_index(x)), F.col(cell(x))) for x in letters}
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return data_rows(tables, kind, letters).withColumns({cell(x): selected(x) for x in letters})
 
 
 def nonnull_selected_cells(tables: CodeListTables, kind: str) -> DataFrame:
     """Per data row, the number of selected cells that are non-null after null tokens."""
-    rows = data_rows(tables, kind)
-    specs = selections(tables, kind)
-    stored = set(STORED_LETTERS[kind])
-    key = ["release_id", "sheet_name", "sheet_row"]
-    if len(specs) > MAX_STATIC_SELECTIONS:
-        return (
-            scan_cells(tables, kind)
-            .withColumn("cell_value", apply_null_tokens(F.col("cell_value"), kind))
-            .groupBy(*key)
-            .agg(F.count("cell_value").cast("int").alias("nonnull_cells"))
-        )
-    parts = []
-    for text, letters in specs:
-        present = [
-            F.when(null_tokens_of(cell(x), kind).isNotNull(), 1).otherwise(0) for x in letters if x in stored
-        ]
-        total = sum(present[1:], present[0]) if present else F.lit(0)
-        parts.append(rows.where(F.col("use_columns") == text).select(*key, total.cast("int").alias("nonnull_cells")))
-    if not parts:
-        return rows.select(*key, F.lit(0).alias("nonnull_cells")).where(F.lit(False))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    present = [
+        F.when(F.array_contains("col_numbers", letter_index(x)) & null_tokens_of(cell(x), kind).isNotNull(), 1).otherwise(0)
+        for x in STORED_LETTERS[kind]
+    ]
+    total = sum(present[1:], present[0]).cast("int")
+    return data_rows(tables, kind).select("release_id", "sheet_name", "sheet_row", total.alias("nonnull_cells"))
 
 
 def workbook_scan(tables: CodeListTables) -> DataFrame:

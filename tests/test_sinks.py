@@ -8,6 +8,8 @@ import tempfile
 
 import pytest
 
+from codeledger.plans import asc
+from codeledger.session import job_dir
 from codeledger.schemas import ASC_LIST_SCHEMA
 from codeledger.sources import sinks
 
@@ -49,3 +51,16 @@ def test_failed_write_leaves_previous_version(spark):
         sinks.publish(bad, f"{base}/t")
     schema = spark.createDataFrame([], "x int").schema
     assert [r[0] for r in sinks.read_published(spark, f"{base}/t", schema).collect()] == [1]
+
+
+def test_second_run_replaces_the_list_and_keeps_the_first_readable(spark, tiny):
+    """Each run of a sink publishes a new version at the same place; a failed one changes nothing."""
+    base = job_dir(spark, "asc_list_csv", tiny)
+    first = asc.csv_sink(spark, tiny)
+    rows, before = first.count(), sinks.complete_versions(spark, base)
+    asc.csv_sink(spark, tiny)
+    after = sinks.complete_versions(spark, base)
+    assert len(after) == len(before) + 1 and after[:-1] == before and first.count() == rows
+    with pytest.raises(Exception, match="raise_error|USER_RAISED|stop"):
+        sinks.publish(spark.range(3).selectExpr("raise_error('stop') AS x"), base)
+    assert sinks.latest_version(spark, base) == after[-1]
