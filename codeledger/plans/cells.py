@@ -126,6 +126,14 @@ def workbook_row_cap(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def release_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """The header checks that failed, for each release that they leave out of the lists."""
+    tables = CodeListTables(spark, root)
+    releases = tables.list_releases.select("release_id", "publisher_id", "list_kind", "file_path")
+    failed = sheets.header_checks_of(tables, ASC).unionByName(sheets.header_checks_of(tables, QUARTERLY)).where(~F.col("ok"))
+    return releases.join(failed, "release_id").select(*releases.columns, "sheet_name", "column_letter", "expected", "found")
+
+
 def validate_sheet_headers(spark: SparkSession, root: str) -> DataFrame:
     """Every checked header cell of every sheet, whether it is as expected, and the release verdict.
 

@@ -7,8 +7,10 @@ or combine the two copies of the dimension.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeledger.functions import audit_user, recode_flag, run_date
@@ -18,7 +20,7 @@ from codeledger.plans import lists
 from codeledger.plans.quarterly import effective_year_rows
 from codeledger.plans.releases import content_fingerprint
 from codeledger.schemas import CODE_DIM_COLUMNS, CODE_DIM_KEY, CODE_DIM_UPDATE, CODE_DIM_USER_PREFIX, INPUT_SCHEMAS
-from codeledger.session import run_dir
+from codeledger.session import job_dir, run_dir
 from codeledger.sources import sinks
 from codeledger.sources.tables import CodeListTables
 
@@ -91,7 +93,12 @@ def code_dimension_feed_of(
     dropping those afterwards keeps the repeats, one per version.
     """
     q = effective_year_rows(lists.build_quarterly_list(tables), as_of, rollover_month)
-    return code_versions(q).select(
+    return feed_columns(code_versions(q), as_of, user)
+
+
+def feed_columns(versions: DataFrame, as_of: dt.date = FEED_AS_OF, user: str | None = FEED_USER) -> DataFrame:
+    """Code versions under the feed's column names, with its audit stamps."""
+    return versions.select(
         "publisher_id",
         "hcpcs_code",
         F.col("short_description").alias("hcpcs_description"),
@@ -109,6 +116,38 @@ def code_dimension_feed(spark: SparkSession, root: str) -> DataFrame:
     return code_dimension_feed_of(CodeListTables(spark, root))
 
 
+def code_dimension_latest_only(spark: SparkSession, root: str) -> DataFrame:
+    """The feed with only each code's newest version, so that a code isn't merged twice under one key.
+
+    A version without an action date counts as the newest; tied versions all
+    stay. Keys that these still share are published beside the result.
+    """
+    tables = CodeListTables(spark, root)
+    versions = code_versions(effective_year_rows(lists.build_quarterly_list(tables), FEED_AS_OF, 8))
+    age = F.struct(F.col("act_eff_dt").isNull().alias("open"), F.col("act_eff_dt").alias("date"))
+    newest = versions.groupBy(F.col("publisher_id").alias("_publisher"), F.col("hcpcs_code").alias("_code")).agg(F.max(age).alias("_newest"))
+    same_code = (F.col("publisher_id") == F.col("_publisher")) & F.col("hcpcs_code").eqNullSafe(F.col("_code"))
+    kept = feed_columns(versions.join(newest, same_code & age.eqNullSafe(F.col("_newest")), "left_semi")).distinct()
+    sinks.publish(repeated_keys(kept, CODE_DIM_KEY), job_dir(spark, "latest_only_repeated_keys", root))
+    return kept
+
+
+def stale_dimension_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Keys in each copy of the dimension that the current feed lacks: replaced under another key, or the code is gone."""
+    tables = CodeListTables(spark, root)
+    key = ["publisher_id", "hcpcs_code", "hcpcs_description", "hcpcs_group_begin_dt", "added_to_file_date"]
+    copies = tables.code_dim_main.select(F.lit("main").alias("target"), *key).unionByName(tables.code_dim_mirror.select(F.lit("mirror").alias("target"), *key))
+    held = copies.groupBy("target", *key).agg(F.count(F.lit(1)).alias("n_rows"))
+    feed = code_dimension_feed(spark, root).select(*[F.col(c).alias(f"feed_{c}") for c in key]).distinct()
+
+    def same(columns: list[str]) -> Column:
+        return reduce(and_, [F.col(c).eqNullSafe(F.col(f"feed_{c}")) for c in columns])
+
+    codes = feed.select("feed_publisher_id", "feed_hcpcs_code", F.lit("replaced").alias("found")).distinct()
+    stale = held.join(feed, same(key), "left_anti").join(codes, same(key[:2]), "left")
+    return stale.select("target", *key, "n_rows", F.coalesce("found", F.lit("code_gone")).alias("reason"))
+
+
 def sort_by_ordinals(spark: SparkSession, root: str) -> DataFrame:
     """The code dimension feed ordered by its second, then its first output column."""
     feed = code_dimension_feed(spark, root)
