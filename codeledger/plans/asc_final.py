@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeledger.functions import recode_flag, run_date
-from codeledger.operators.upsert import repeated_keys, upsert
+from codeledger.operators.upsert import key_present, repeated_keys, upsert
 from codeledger.plans import lists
 from codeledger.plans.quarterly import year_lookback
 from codeledger.schemas import ASC_FINAL_COLUMNS, ASC_FINAL_KEY, ASC_FINAL_UPDATE, INPUT_SCHEMAS
@@ -167,6 +167,23 @@ def merge_asc_final(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_published(spark, f"{base}/table", TARGET_SCHEMA)
 
 
+def asc_final_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """What a second run of the merge adds again: feed rows with a null key part, which never match a stored row.
+
+    ``copies`` counts the equal rows that the table then holds.
+    """
+    base = run_dir(spark, "asc_final_rerun")
+    run_merge_asc_final(spark, root, base)
+    once = sinks.read_published(spark, f"{base}/table", TARGET_SCHEMA)
+    run_merge_asc_final(spark, root, base)
+    twice = sinks.read_published(spark, f"{base}/table", TARGET_SCHEMA)
+    # Rows with a full key may change their values but not their number, and null keys are only ever added.
+    open_key = ~key_present(ASC_FINAL_KEY)
+    both = once.where(open_key).withColumn("run", F.lit(1)).unionByName(twice.where(open_key).withColumn("run", F.lit(2)))
+    copies = both.groupBy(*ASC_FINAL_COLUMNS).agg(F.count_if(F.col("run") == 1).alias("before"), F.count_if(F.col("run") == 2).alias("copies"))
+    return copies.where(F.col("copies") > F.col("before")).select(*ASC_FINAL_COLUMNS, "copies")
+
+
 def publish_table(spark: SparkSession, root: str) -> DataFrame:
     """Merge into the stored ASC final table, publish the result at its lasting place, and read the newest complete version."""
     base = job_dir(spark, "asc_final_published", root)

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from codeledger.functions import effective_year, run_date, run_month, run_year, year_begin, year_end, year_text
 from codeledger.plans import lists
+from codeledger.schemas import INPUT_SCHEMAS
+from codeledger.session import job_dir, run_dir
+from codeledger.sources import sinks
+from codeledger.sources.jdbc import LOOKUP_COLUMNS
+from codeledger.sources.sheets import ASC, QUARTERLY, accepted_releases
 from codeledger.sources.tables import CodeListTables
 
 
@@ -107,61 +112,64 @@ def pending_loads(load_runs: DataFrame, releases: DataFrame) -> DataFrame:
             "list_kind",
             reason.alias("reason"),
             F.coalesce(F.col("attempts"), F.lit(0)).alias("attempts"),
-            F.col("last_started").cast("timestamp").alias("last_started"),
+            # The log holds UTC times; naming the zone keeps them whatever the session's is.
+            F.concat(F.col("last_started").cast("string"), F.lit("Z")).cast("timestamp").alias("last_started"),
         )
     )
 
 
-def rerun_pending(spark: SparkSession, root: str, pending: DataFrame, out: str, run_id_base: int) -> dict[str, str]:
-    """Load the pending releases again and log their runs.
+def logged_runs(spark: SparkSession, log: str) -> DataFrame:
+    """The load runs logged so far in the folder ``log``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.read.schema(INPUT_SCHEMAS["load_runs"]).parquet(log)
+
+
+def log_event(runs: DataFrame, event: str, log: str) -> None:
+    """Append one event of every run, at the present UTC time."""
+    now = F.lit(dt.datetime.now(dt.UTC).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    job = F.concat("list_kind", F.lit("_load"))
+    events = runs.select("run_id", "release_id", job.alias("job_name"), F.lit(event).alias("event"), now.alias("event_at"))
+    events.write.mode("append").parquet(log)
 
-    Each listed release gets a new run id; its ``started`` event is logged, the
-    release's list rows are built (only its own sheet rows are scanned) and
-    written, and a ``committed`` event is logged once the rows are written.
-    Returns the folders of the written rows and of the log.
-    """
-    import datetime as _dt
 
-    from codeledger.sources import sinks
-    from codeledger.sources.sheets import ASC, QUARTERLY
+def rerun_pending(spark: SparkSession, root: str, pending: DataFrame, out: str, log: str) -> dict[str, str]:
+    """Load the pending releases again and append their runs to ``log``.
 
-    ids = pending.select("release_id", "list_kind").collect()
-    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    Every run is logged as ``started`` before anything is loaded, so a stop
+    leaves it interrupted. Once a list's rows are written, the runs of accepted
+    releases are ``committed`` and those of rejected ones ``failed``. Returns
+    the folder of each list's rows.
+    """
+    known = CodeListTables(spark, root).load_runs.select("run_id").unionByName(logged_runs(spark, log).select("run_id"))
+    next_run = F.lit((known.agg(F.max("run_id")).first()[0] or 0) + 1)
+    numbered = pending.select((next_run + F.monotonically_increasing_id()).alias("run_id"), "release_id", "list_kind")
+    # The numbers must not change between events, so they are written once and read back.
+    runs = spark.read.schema(numbered.schema).parquet(sinks.publish(numbered, f"{out}/runs"))
+    log_event(runs, "started", log)
     paths = {}
     for kind, builder in ((QUARTERLY, lists.build_quarterly_list), (ASC, lists.build_asc_list)):
-        chosen = [r["release_id"] for r in ids if r["list_kind"] == kind]
-        if chosen:
-            paths[kind] = sinks.publish(builder(CodeListTables(spark, root, release_ids=chosen)), f"{out}/{kind}")
-    finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    job = {QUARTERLY: "quarterly_load", ASC: "asc_load"}
-    events = []
-    for i, r in enumerate(sorted(ids, key=lambda r: r["release_id"])):
-        run = run_id_base + i
-        events.append((run, r["release_id"], job.get(r["list_kind"], r["list_kind"]), "started", started))
-        if r["list_kind"] in paths:
-            events.append((run, r["release_id"], job[r["list_kind"]], "committed", finished))
-    log = spark.createDataFrame(events, CodeListTables(spark, root).load_runs.schema)
-    paths["log"] = sinks.publish(log, f"{out}/load_runs")
+        chosen = runs.where(F.col("list_kind") == kind)
+        tables = CodeListTables(spark, root, releases=chosen)
+        paths[kind] = sinks.publish(builder(tables), f"{out}/{kind}")
+        accepted = accepted_releases(tables, kind).select("release_id")
+        log_event(chosen.join(accepted, "release_id", "left_semi"), "committed", log)
+        log_event(chosen.join(accepted, "release_id", "left_anti"), "failed", log)
     return paths
 
 
 def resume_interrupted_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Releases that still need loading after failures, stops or no attempt at all.
+    """Releases that still need loading after failures, stops or no attempt at all, by the stored ``load_runs``.
 
-    The listed releases are then loaded again and their runs logged below a new
-    output folder; the returned list is the state before that rerun.
+    Those that no earlier resume has loaded either are then loaded, and their
+    runs join the lasting log that the next resume reads.
     """
-    from codeledger.session import run_dir
-    from codeledger.sources import sinks
-
     tables = CodeListTables(spark, root)
-    out = run_dir(spark, "resumed_loads")
+    out, log = run_dir(spark, "resumed_loads"), job_dir(spark, "resumed_load_runs", root)
     listed = pending_loads(tables.load_runs, tables.list_releases)
-    sinks.publish(listed, f"{out}/pending")
-    pending = sinks.read_published(spark, f"{out}/pending", listed.schema)
-    next_run = tables.load_runs.agg(F.max("run_id")).collect()[0][0] or 0
-    rerun_pending(spark, root, pending, out, next_run + 1)
-    return pending
+    left = pending_loads(tables.load_runs.unionByName(logged_runs(spark, log)), tables.list_releases)
+    rerun_pending(spark, root, left, out, log)
+    return listed
 
 
 def content_fingerprint(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -206,13 +214,9 @@ def redelivery_consistency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_descriptor_lookup(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
-    """The descriptor lookup read in parallel slices, every row kept exactly as stored.
+def read_descriptor_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The descriptor lookup's stored export, every row exactly as it is.
 
-    Reads the lookup's exported table below ``root``; a database copy is read the
-    same way with :func:`codeledger.sources.jdbc.read_lookup_jdbc`.
+    :func:`codeledger.sources.jdbc.read_lookup_jdbc` reads the same rows from a database.
     """
-    from codeledger.sources.jdbc import read_lookup_export
-
-    CodeListTables(spark, root)
-    return read_lookup_export(spark, f"{root.rstrip('/')}/hcpcs_codes.parquet", slices)
+    return CodeListTables(spark, root).hcpcs_codes.select(*LOOKUP_COLUMNS)

@@ -71,6 +71,11 @@ INPUT_SCHEMAS = {
     "load_runs": _struct(
         "run_id bigint, release_id bigint, job_name string, event string, event_at timestamp_ntz"
     ),
+    "archive_layouts": _struct("archive_id bigint, publisher_id bigint, published_on date, header_row int, use_columns string"),
+    # Archived sheets reach one column further than today's.
+    "archive_sheet_rows": _struct(
+        "archive_id bigint, sheet_row int, " + ", ".join(f"cell_{x.lower()} string" for x in [*QUARTERLY_SHEET_LETTERS, "AW"])
+    ),
 }
 INPUT_SCHEMAS["code_dim_mirror"] = INPUT_SCHEMAS["code_dim_main"]
 

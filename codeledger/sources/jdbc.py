@@ -12,20 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeledger.schemas import INPUT_SCHEMAS
-
 LOOKUP_COLUMNS = ["hcpc", "descriptor"]
 
 
-def hash_slices(column: str, slices: int, hash_sql: str = "ABS(MOD({h}, {n}))") -> list[str]:
-    """``WHERE`` predicates that split rows into ``slices`` disjoint groups by a hash of ``column``.
+#: Weights of a code's characters; primes, so that any number of slices gets its share.
+WEIGHTS = (1, 7, 11, 13, 17)
+
 
-    ``hash_sql`` is the database's expression for the slice number of a hash;
-    rows whose column is null form one more slice.
+def hash_slices(column: str, slices: int) -> list[str]:
+    """``WHERE`` predicates that split rows into ``slices`` disjoint groups of similar size.
+
+    A row's slice is the remainder of its first characters' weighted sum, so codes
+    that differ in one place only spread evenly. A missing character counts as 0,
+    and rows whose column is null form one more slice.
     """
-    h = f"LENGTH({column}) * 31 + ASCII({column})"
-    preds = [f"{hash_sql.format(h=h, n=slices)} = {i}" for i in range(slices)]
-    return preds + [f"{column} IS NULL"]
+    total = " + ".join(f"COALESCE(ASCII(SUBSTR({column}, {i}, 1)), 0) * {w}" for i, w in enumerate(WEIGHTS, 1))
+    return [f"{column} IS NOT NULL AND MOD({total}, {slices}) = {i}" for i in range(slices)] + [f"{column} IS NULL"]
 
 
 def read_lookup_jdbc(
@@ -53,19 +55,3 @@ def read_lookup_jdbc(
     else:
         df = spark.read.jdbc(url, table, predicates=hash_slices("hcpc", slices), properties=props)
     return df.select(*[F.col(c).cast("string").alias(c) for c in LOOKUP_COLUMNS])
-
-
-def read_lookup_export(spark: SparkSession, path: str, slices: int = 8) -> DataFrame:
-    """Read an exported copy of the lookup the same way: in disjoint slices, unioned.
-
-    The slices split rows by a hash of the code, with null codes in a slice of
-    their own, so every row is read exactly once whatever the number of slices.
-    """
-    base = spark.read.schema(INPUT_SCHEMAS["hcpcs_codes"]).parquet(path).select(*LOOKUP_COLUMNS)
-    slot = F.pmod(F.xxhash64("hcpc"), F.lit(slices))
-    parts = [base.where(F.col("hcpc").isNotNull() & (slot == i)) for i in range(slices)]
-    parts.append(base.where(F.col("hcpc").isNull()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -27,40 +27,31 @@ def scan_table(spark: SparkSession, root: str, name: str, alias: str | None = No
     return df.alias(alias) if alias else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A file written as a single row group is read by one task, which would run
-    the whole row-level pipeline on one core. Large inputs already scan into
-    many partitions and pass through unchanged, without an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 RELEASE_KEYED = {"list_releases", "sheet_layouts", "asc_sheet_rows", "anweb_sheet_rows", "load_runs"}
 
 
 class CodeListTables:
     """The input tables of one data folder, read lazily with declared schemas.
 
-    With ``release_ids`` every release-keyed table is limited to those
-    releases; the filter is a literal ``IN`` list that reaches the Parquet scan,
-    so an incremental load of a few releases skips the row groups of all others.
+    With ``releases``, a DataFrame that is cheap to read again, every
+    release-keyed table is limited to its ``release_id``s. Their smallest and
+    largest reach the Parquet scan as a literal range, so an incremental load of
+    new releases skips the row groups of older ones; a semi-join does the rest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, release_ids: list[int] | None = None):
+    def __init__(self, spark: SparkSession, root: str, releases: DataFrame | None = None):
         self.spark = prepare_session(spark)
         self.root = root.rstrip("/")
-        self.release_ids = None if release_ids is None else sorted(set(release_ids))
+        self.releases = None if releases is None else releases.select("release_id").distinct()
+        if releases is not None:
+            self.first, self.last = releases.agg(F.min("release_id"), F.max("release_id")).first()
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.root, name)
-        if self.release_ids is not None and name in RELEASE_KEYED:
-            df = df.where(F.col("release_id").isin(self.release_ids))
-        return df
+        if self.releases is None or name not in RELEASE_KEYED:
+            return df
+        in_range = F.col("release_id").between(F.lit(self.first).cast("long"), F.lit(self.last).cast("long"))
+        return df.where(in_range).join(self.releases, "release_id", "left_semi")
 
     @property
     def list_releases(self) -> DataFrame:

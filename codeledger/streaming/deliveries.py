@@ -24,7 +24,7 @@ from codeledger.sources.sheets import ASC, QUARTERLY
 from codeledger.sources.tables import CodeListTables
 
 DELIVERY_SCHEMA = INPUT_SCHEMAS["list_releases"]
-PATHS_SCHEMA = StructType([DELIVERY_SCHEMA["file_path"], DELIVERY_SCHEMA["release_id"]])
+TAKEN_SCHEMA = StructType([DELIVERY_SCHEMA["file_path"], DELIVERY_SCHEMA["release_id"], StructField("batch", LongType())])
 
 
 def delivery_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
@@ -147,6 +147,13 @@ def first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return firsts.join(seen.select("file_path"), "file_path", "left_anti")
 
 
+def taken_files(spark: SparkSession, out: str) -> DataFrame:
+    """Every file that a loader writing below ``out`` has taken, with the batch that took it."""
+    _, p, fs = _fs(spark, f"{out}/taken")
+    fs.mkdirs(p)
+    return spark.read.schema(TAKEN_SCHEMA).parquet(f"{out}/taken")
+
+
 def _run_list_loader(
     spark: SparkSession,
     root: str,
@@ -155,21 +162,21 @@ def _run_list_loader(
     checkpoint: str,
     kind: str,
 ) -> None:
+    """Load every delivered file of ``kind`` once, whatever stops and restarts happen.
+
+    What a batch takes depends on its own deliveries and on what earlier batches
+    took, never on what a stopped run of the same batch left behind. A replay
+    therefore comes to the same choice, notes it again (a repeated note changes
+    nothing), and writes the rows unless they are complete.
+    """
     builder = lists.build_asc_list if kind == ASC else lists.build_quarterly_list
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        folder = batch_folder(f"{out}/rows", batch_id)
-        if complete_attempt(spark, folder) is not None:
-            return
-        seen = read_batches(spark, f"{out}/paths", PATHS_SCHEMA)
-        new = first_deliveries(batch.where(F.col("list_kind") == kind), seen).select("file_path", "release_id")
-        new = new.checkpoint()
-        # A micro-batch holds the deliveries of a few arriving files, so its new
-        # release ids are few; as a literal filter they reach the sheet-row scans.
-        ids = [r["release_id"] for r in new.select("release_id").collect()]
-        rows = builder(CodeListTables(spark, root, release_ids=ids))
-        write_batch(spark, rows, f"{out}/rows", batch_id)
-        write_batch(spark, new, f"{out}/paths", batch_id)
+        earlier = taken_files(spark, out).where(F.col("batch") < batch_id)
+        new = first_deliveries(batch.where(F.col("list_kind") == kind), earlier)
+        new.select("file_path", "release_id", F.lit(batch_id).cast("long").alias("batch")).write.mode("append").parquet(f"{out}/taken")
+        taken = taken_files(spark, out).where(F.col("batch") == batch_id)
+        write_batch(spark, builder(CodeListTables(spark, root, releases=taken)), f"{out}/rows", batch_id)
 
     query = (
         delivery_stream(spark, inbox)

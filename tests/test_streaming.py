@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+from made_tables import QUARTERLY, delivery, folder, layout, sheet
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from codeledger.plans import lists
+from codeledger.plans import lists, releases
+from codeledger.session import job_dir
 from codeledger.sources.tables import CodeListTables
 from codeledger.streaming import deliveries
 
@@ -67,22 +72,52 @@ def test_counts_and_loads_survive_restart(spark, tiny):
     assert sorted(map(tuple, loaded.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
-def test_rerun_pending_loads_and_logs_runs(spark, tiny):
-    from codeledger.plans.releases import pending_loads, rerun_pending
-    from codeledger.sources import sinks
+@pytest.mark.parametrize("stop", ["before the rows", "after the rows"])
+def test_a_stopped_batch_neither_loses_nor_repeats_rows(spark, monkeypatch, stop):
+    ids = {1: "first.xlsx", 2: "second.xlsx", 3: "first.xlsx"}  # the third delivers the first file again
+    rows = [row for i in ids for row in sheet(QUARTERLY, i, [{"A": f"A100{i}"}])]
+    root = folder(spark, list_releases=[delivery(i, path=path) for i, path in ids.items()], sheet_layouts=[layout(i) for i in ids], anweb_sheet_rows=rows)
+    base = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{base}/inbox")
+    arrive(spark, CodeListTables(spark, root).list_releases, f"{base}/staged", 3)
+    staged = sorted(os.listdir(f"{base}/staged"))
 
-    tables = CodeListTables(spark, tiny)
-    pending = pending_loads(tables.load_runs, tables.list_releases)
-    out = tempfile.mkdtemp(prefix="run-")
-    paths = rerun_pending(spark, tiny, pending, out, 10**15)
-    log = spark.read.parquet(paths["log"])
-    kinds = {r["release_id"]: r["list_kind"] for r in pending.collect()}
-    assert {r["release_id"] for r in log.where("event = 'started'").collect()} == set(kinds)
-    # After the rerun's log is added, every release the rerun loaded is done.
-    after = pending_loads(tables.load_runs.unionByName(log), tables.list_releases)
-    assert after.count() == 0
-    if "quarterly" in paths:
-        q = spark.read.parquet(paths["quarterly"])
-        ids = {r[0] for r in q.select("release_id").distinct().collect()}
-        assert ids <= {k for k, v in kinds.items() if v == "quarterly"}
-    assert sinks.latest_version(spark, f"{out}/load_runs") is not None
+    def run():
+        deliveries.run_quarterly_loader(spark, root, f"{base}/inbox", f"{base}/out", f"{base}/checkpoint")
+
+    def stopped(*args):
+        if stop == "after the rows":
+            write(*args)
+        raise RuntimeError("stopped")
+
+    write = deliveries.write_batch
+    deliver(f"{base}/staged/{staged[0]}", f"{base}/inbox")
+    monkeypatch.setattr(deliveries, "write_batch", stopped)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(deliveries, "write_batch", write)
+    run()
+    for name in staged[1:]:
+        deliver(f"{base}/staged/{name}", f"{base}/inbox")
+    run()
+    found = deliveries.loaded_rows(spark, f"{base}/out", QUARTERLY).select("release_id", "hcpcs_code").collect()
+    assert sorted(map(tuple, found)) == [(1, "A1001"), (2, "A1002")]
+
+
+def test_a_second_resume_loads_only_what_the_first_could_not(spark):
+    bad = [(2, 1, *["wrong header"] * 48)]
+    root = folder(
+        spark,
+        list_releases=[delivery(1), delivery(2), delivery(3)],
+        sheet_layouts=[layout(i) for i in (1, 2, 3)],
+        anweb_sheet_rows=sheet(QUARTERLY, 1, [{"A": "A1001"}]) + bad + sheet(QUARTERLY, 3, [{"A": "A1003"}]),
+        load_runs=[(7, 3, "quarterly_load", event, dt.datetime(2024, 1, 9)) for event in ("started", "committed")],
+    )
+    listed = releases.resume_interrupted_loads(spark, root)
+    assert sorted(r["release_id"] for r in listed.collect()) == [1, 2]
+    log = releases.logged_runs(spark, job_dir(spark, "resumed_load_runs", root))
+    assert {(r["release_id"], r["event"]) for r in log.collect()} == {(1, "started"), (1, "committed"), (2, "started"), (2, "failed")}
+    assert log.agg(F.min("run_id")).first()[0] > 7
+    releases.resume_interrupted_loads(spark, root)
+    again = releases.logged_runs(spark, job_dir(spark, "resumed_load_runs", root)).where("event = 'started'").groupBy("release_id").count()
+    assert {tuple(r) for r in again.collect()} == {(1, 1), (2, 2)}
