@@ -1,11 +1,12 @@
 """Exact n-gram Jaccard links between documents, through groups of similar ones.
 
 Documents with equal word n-gram sets are one from the start. MinHash bands put
-similar sets into families; within a family, documents are dealt into small groups
-and each group's union of n-grams is kept. A document can only be similar to a
-member of a group that holds enough of its own n-grams, so most groups are never
-opened, and members are compared exactly. Large families are cut into blocks that
-are compared two at a time, each in a task of bounded size.
+similar sets into families, whose members are compared exactly. A large family is first compared in blocks, each with the same few members of
+the family beside it; what that joins needs no more comparing. Of the rest, a set goes
+only to blocks where a set that isn't joined to it has a part in common.
+
+Within a task, sets are dealt into small groups and each group's union of n-grams is
+kept: a group is only opened for a set if it holds enough of the set's n-grams.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeledger.llm.pretokens import Memo
@@ -28,7 +29,9 @@ from codeledger.operators.graphs import connected_components
 HASHES = 128
 BANDS = {90: (30, 8), 80: (60, 6)}
 #: N-grams of a block of documents; a task compares two blocks at most.
-BLOCK = 1_000_000
+BLOCK = 250_000
+#: One in so many of a block's n-grams' worth of sets is compared with all blocks of its family.
+SHARED = 4
 #: Documents of a group that shares a union of n-grams.
 GROUP = 16
 
@@ -81,6 +84,23 @@ def bands(tokens: np.ndarray, count: int, size: int) -> np.ndarray:
     return _mixed((rows * _ODD[16 : 16 + size]).sum(1) + np.arange(count, dtype=np.uint64) * _ODD[3], 4).view(np.int64)
 
 
+def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows ``mark, id`` in the order of their marks, those whose mark another row has too."""
+    mark, ids, before = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        mark, ids = (np.concatenate([last, column.to_numpy()]) for last, column in zip((mark, ids), batch.columns, strict=True))
+        same = mark[1:] == mark[:-1]
+        keep = np.concatenate([[before], same])
+        before = bool(keep[-1])
+        keep[:-1] |= same
+        yield pa.RecordBatch.from_arrays([pa.array(mark[:-1][keep[:-1]]), pa.array(ids[:-1][keep[:-1]])], ["mark", "id"])
+        mark, ids = mark[-1:], ids[-1:]
+    if before:
+        yield pa.RecordBatch.from_arrays([pa.array(mark), pa.array(ids)], ["mark", "id"])
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first one that links of at least ``percent`` similarity lead to.
 
@@ -115,47 +135,46 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return result
 
 
-def similar_documents(docs: DataFrame, n: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row: the size of its set, and the smallest id that links reach.
+def block_tasks(families: DataFrame) -> DataFrame:
+    """``rep, family, split, task``: the tasks that sets (``rep, n, family``) are first compared in.
 
-    Two documents link when their sets' intersection is at least ``percent`` (80 or
-    90) of their union. Null and empty texts have no set and link with nothing.
-    Repeated rows link like any equal texts. Rows without an id join a component,
-    but don't name one: where no linked row has an id, it is null.
+    Small families share tasks. Sets of a large one, which is split, go to one block
+    each, but for a few that go to all of them; those are a block's share of sets
+    whatever the family's size, so rows grow with the sets alone.
     """
-    count, size = BANDS[percent]
+    packs = int(families.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // BLOCK) + 1
+    weight = families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    own = F.array(F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+    everywhere = F.pmod(F.xxhash64("rep", F.lit(1)), F.col("blocks") * SHARED) == 0
+    block = F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own))
+    placed = families.join(weight, "family").select("rep", "family", (F.col("blocks") > 1).alias("split"), block.alias("block"))
+    task = F.when(F.col("split"), F.xxhash64("family", "block")).otherwise(F.pmod(F.xxhash64("family"), F.lit(packs)))
+    return placed.select("rep", "family", "split", task.alias("task"))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
-        for part in slices(batches):
-            found = [shingles(text, n, hashes) for text in part.column(1).to_pylist()]
-            keys = [pa.array([int(_mixed(s, k).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in found]) for k in (20, 30)]
-            marks = pa.array([bands(s, count, size) if len(s) else [] for s in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in found]), *keys, marks], ["id", "n", "key1", "key2", "marks"])
-
-    sets = stored(text_rows(docs, id_col, text_col).mapInArrow(describe, "id long, n long, key1 long, key2 long, marks array<long>"), "shingle_sets")
-    distinct = sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("id").alias("rep"), F.first("marks").alias("marks")).where("rep IS NOT NULL")
-    distinct = stored(distinct, "distinct_sets")
-
-    # Families: sets joined through bands, each band's members by its first one.
-    marks = distinct.select("rep", F.explode("marks").alias("mark"))
-    leaders = marks.groupBy("mark").agg(F.min("rep").alias("leader"), F.max("rep").alias("last")).where("leader < last")
-    near = marks.join(leaders.drop("last"), "mark").where("rep > leader").select(F.col("rep").alias("src"), F.col("leader").alias("dst")).distinct()
-    families = stored(connected_components(near, []).withColumnsRenamed({"node": "rep", "label": "family"}).join(distinct.select("rep", "n"), "rep"), "families")
-    weight = families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
-    total = families.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    packs = int(total // BLOCK) + 1
-
-    # Small families share tasks; of a large one, each task has two blocks.
-    member = families.join(weight, "family")
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") > 1, F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: j != block)).otherwise(F.array(F.lit(0))))
-    member = member.withColumn("block", block).withColumn("other", other)
-    task = F.when(F.col("blocks") > 1, F.struct("family", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
-    task = F.coalesce(task, F.struct(F.pmod(F.xxhash64("family"), F.lit(packs)).alias("family"), F.lit(-1).alias("a"), F.lit(-1).alias("b")))
-    member = member.select("rep", "family", (F.col("blocks") > 1).alias("split"), task.alias("task"))
-    member = stored(member.groupBy("rep").agg(F.collect_list(F.struct("family", "split", "task")).alias("tasks")), "comparisons")
-    texts = text_rows(docs, id_col, text_col).join(small_side(member), F.col("id") == F.col("rep"))
+
+def open_tasks(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """``rep, family, split, task``: the tasks that compare sets with a mark in common that aren't joined yet.
+
+    ``sets`` has ``rep, n, family, label``, where joined sets have equal labels, and
+    ``shared`` the marks. Sets of a label are kept together, in blocks if they are many.
+    """
+    known = shared.join(sets, F.col("id") == F.col("rep")).select("mark", "rep", "n", "family", "label")
+    unsettled = known.groupBy("mark").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("mark")
+    known = stored(known.join(unsettled, "mark"), "open_marks")
+    members = known.select("rep", "n", "label").distinct()
+    packs = int(members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // BLOCK) + 1
+    weight = members.groupBy("label").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    home = F.when(F.col("blocks") > 1, F.xxhash64("label", F.pmod(F.xxhash64("rep"), F.col("blocks")))).otherwise(F.pmod(F.xxhash64("label"), F.lit(packs)))
+    known = stored(known.join(weight, "label").select("mark", "rep", "family", "label", home.alias("home")), "open_homes")
+    homes = known.groupBy("mark", F.col("home").alias("other")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    sent = known.join(homes, "mark").where("low != label OR high != label")
+    return sent.select("rep", "family", F.lit(True).alias("split"), F.xxhash64(F.least("home", "other"), F.greatest("home", "other")).alias("task")).distinct()
+
+
+def compared(texts: DataFrame, tasks: DataFrame, n: int, percent: int) -> DataFrame:
+    """``src, dst, split``: each set of ``tasks`` with the smallest one that links within a task and family lead to."""
+    tasks = stored(tasks.groupBy("rep").agg(F.collect_list(F.struct("family", "split", "task")).alias("tasks")), "comparisons")
+    texts = texts.join(small_side(tasks, "tasks"), F.col("node") == F.col("rep")).select(F.col("node").alias("id"), "text", "tasks")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = word_hashes()
@@ -164,13 +183,13 @@ def similar_documents(docs: DataFrame, n: int, percent: int, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary()), part.column(2)], ["id", "tokens", "tasks"])
 
     kind = texts.schema["tasks"].dataType.simpleString()
-    rows = texts.select("id", "text", "tasks").mapInArrow(tokens, f"id long, tokens binary, tasks {kind}")
+    rows = texts.mapInArrow(tokens, f"id long, tokens binary, tasks {kind}")
     rows = rows.select("id", "tokens", F.explode("tasks").alias("t")).select("id", "tokens", "t.family", "t.split", "t.task")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, family = table.column("id").to_numpy(), table.column("family").to_numpy()
         order = np.lexsort((ids, family))
-        stored_tokens = table.column("tokens")
+        stored_tokens, split = table.column("tokens"), table.column("split").to_numpy()
         src, dst = [], []
         for part in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):
             found = linked([np.frombuffer(stored_tokens[int(i)].as_py(), np.uint64) for i in part], percent)
@@ -179,17 +198,71 @@ def similar_documents(docs: DataFrame, n: int, percent: int, id_col: str = "doc_
                 low[r] = min(low.get(r, ids[i]), ids[i])
             src += ids[part].tolist()
             dst += [int(low[r]) for r in found.tolist()]
-        split = table.column("split")[0].as_py()
-        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64()), "split": pa.array([split] * len(src), pa.bool_())})
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64()), "split": pa.array(split[order])})
+
+    return stored(rows.groupBy("task").applyInArrow(compare, "src long, dst long, split boolean"), "links")
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """What tells rows apart: a hash of id and text, as rows of different texts can have one id."""
+    return F.xxhash64(F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")))
 
-    links = stored(rows.groupBy("task").applyInArrow(compare, "src long, dst long, split boolean"), "links")
+
+def components(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``id, node, n, label, component`` for every row: its key, the size of its set, and its component's smallest key and id."""
+    texts = text_rows(docs, id_col, text_col).withColumn("node", row_key("id", "text"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = word_hashes()
+        for part in slices(batches):
+            found = [shingles(text, n, hashes) for text in part.column(1).to_pylist()]
+            keys = [pa.array([int(_mixed(s, k).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in found], pa.int64()) for k in (20, 30)]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array([len(s) for s in found], pa.int64()), *keys], ["id", "node", "n", "key1", "key2"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = word_hashes()
+        for part in slices(batches):
+            found = [bands(s, *BANDS[percent]) if len(s := shingles(text, n, hashes)) else np.zeros(0, np.int64) for text in part.column(1).to_pylist()]
+            nodes = np.repeat(part.column(2).to_numpy(), [len(m) for m in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(nodes)], ["mark", "id"])
+
+    sets = stored(texts.mapInArrow(describe, "id long, node long, n long, key1 long, key2 long"), "shingle_sets")
+    distinct = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("node").alias("rep"), F.min("id").alias("name")), "distinct_sets")
+
+    # Families: sets joined through marks, each mark's members by its first one.
+    marked = texts.mapInArrow(mark, "mark long, id long").repartition("mark").sortWithinPartitions("mark")
+    shared = stored(marked.mapInArrow(repeated, "mark long, id long").join(distinct.select("rep"), F.col("id") == F.col("rep"), "left_semi"), "shared_marks")
+    leaders = shared.groupBy("mark").agg(F.min("id").alias("leader"))
+    near = shared.join(leaders, "mark").where("id > leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
+    families = connected_components(near, []).withColumnsRenamed({"node": "rep", "label": "family"})
+    families = stored(families.join(distinct.select("rep", "n"), "rep"), "families")
+
+    links = compared(texts, block_tasks(families), n, percent)
     labels = links.where("NOT split").select(F.col("src").alias("rep"), F.col("dst").alias("label"))
-    if links.where("split").limit(1).count():
-        labels = labels.unionByName(connected_components(links.where("split"), []).withColumnRenamed("node", "rep"))
-    labels = labels.groupBy("rep").agg(F.min("label").alias("label"))
-    named = distinct.select("key1", "key2", "n", "rep").join(labels, "rep", "left").select("key1", "key2", "n", F.coalesce("label", "rep").alias("component"))
-    component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
-    return sets.drop("marks").join(named, ["key1", "key2", "n"], "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"))
+    split = links.where("split").drop("split")
+    if split.limit(1).count():
+        joined = connected_components(split, []).withColumnRenamed("node", "rep")
+        rest = compared(texts, open_tasks(families.join(joined, "rep"), shared), n, percent)
+        labels = labels.unionByName(connected_components(split.unionByName(rest.drop("split")), []).withColumnRenamed("node", "rep"))
+    labels = stored(distinct.join(labels.groupBy("rep").agg(F.min("label").alias("label")), "rep"), "labels")
+    names = labels.groupBy("label").agg(F.min("name").alias("component"))
+    named = distinct.join(labels.select("rep", "label").join(names, "label"), "rep", "left")
+    named = named.select("key1", "key2", "n", F.when(F.col("label").isNull(), F.col("name")).otherwise(F.col("component")).alias("component"), F.coalesce("label", "rep").alias("label"))
+    found = sets.join(named, ["key1", "key2", "n"], "left")
+    own = F.col("n") == 0
+    return found.select("id", "node", "n", F.when(own, F.col("node")).otherwise(F.col("label")).alias("label"), F.when(own, F.col("id")).otherwise(F.col("component")).alias("component"))
+
+
+def similar_documents(docs: DataFrame, n: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row: the size of its set, and the smallest id that links reach.
+
+    Two documents link when their sets' intersection is at least ``percent`` (80 or
+    90) of their union. Null and empty texts have no set and link with nothing.
+    Repeated rows link like any equal texts. Rows without an id join a component,
+    but don't name one: where no linked row has an id, it is null.
+    """
+    found = components(docs, n, percent, id_col, text_col)
+    return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

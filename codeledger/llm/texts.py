@@ -49,6 +49,10 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 SMALL_SIDE = 500_000
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """``df``, to be broadcast if it has few rows; else Spark joins it as any other. It is counted, so it should be cheap to read."""
-    return F.broadcast(df) if df.count() <= SMALL_SIDE else df
+def small_side(df: DataFrame, lists: str | None = None) -> DataFrame:
+    """``df``, to be broadcast if it has few rows; else Spark joins it as any other. It is counted, so it should be cheap to read.
+
+    Where a row's list can be long, ``lists`` names its column, and every entry counts as a row.
+    """
+    rows = df.agg(F.sum(F.size(lists) + 1)).first()[0] or 0 if lists else df.count()
+    return F.broadcast(df) if rows <= SMALL_SIDE else df

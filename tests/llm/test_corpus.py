@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from codeledger.llm import decontamination, jaccard_join, line_quality, quality_rules, sharding, toxic_spans, warc
 from codeledger.llm.chain import Chain
+from codeledger.llm.texts import small_side
 from codeledger.session import run_dir
 from tests.llm.conftest import prose
 
@@ -50,6 +51,16 @@ def test_blocks_of_a_large_family_give_the_same_links(spark, monkeypatch):
     assert len(set(whole.values())) < len(whole)
 
 
+def test_comparisons_grow_with_the_sets_of_a_family(spark, monkeypatch):
+    """A family of many blocks isn't sent to each of them as a whole, and long lists count when a side is broadcast."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 1000)
+    family = spark.range(4000).select(F.col("id").alias("rep"), F.lit(20).alias("n"), F.lit(0).alias("family"))
+    tasks = jaccard_join.block_tasks(family)
+    assert tasks.select("task").distinct().count() > 70 and 4000 <= tasks.count() < 8000
+    lists = spark.range(3).select("id", F.sequence(F.lit(1), F.lit(200_000)).alias("tasks"))
+    assert small_side(lists, "tasks") is lists and small_side(lists.limit(1), "tasks") is not lists
+
+
 def test_contamination_equals_brute_force(spark, docs, texts, no_docs):
     passage = texts[12].split()
     items = spark.createDataFrame([("10", " ".join(passage[50:80])), ("9", " ".join(passage[70:90]).upper()), ("short", "Two words"), ("none", "?!"), ("null", None), ("far", prose(99, 40))], "item_id string, text string")
