@@ -1,7 +1,9 @@
-"""Exact n-gram Jaccard links between documents, through groups of similar ones.
+"""Exact n-gram Jaccard links between documents, through equal parts of their sets.
 
-Documents with equal word n-gram sets are one from the start. MinHash bands put
-similar sets into families, whose members are compared exactly. A large family is first compared in blocks, each with the same few members of
+Documents with equal word n-gram sets are one from the start. Every set is dealt into
+more parts than a similar set can differ in, so two similar sets have a part in
+common, always. Sets that equal parts lead to form families, whose members are compared
+exactly. A large family is first compared in blocks, each with the same few members of
 the family beside it; what that joins needs no more comparing. Of the rest, a set goes
 only to blocks where a set that isn't joined to it has a part in common.
 
@@ -11,6 +13,7 @@ kept: a group is only opened for a set if it holds enough of the set's n-grams.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,10 +27,8 @@ from codeledger.llm.pretokens import Memo
 from codeledger.llm.texts import slices, small_side, stored, text_rows
 from codeledger.operators.graphs import connected_components
 
-#: MinHash values of a set, and the bands made of them: how many, and of how many values each. At either
-#: similarity, two sets that just reach it share no band about once in a million times, more similar ones less often.
-HASHES = 128
-BANDS = {90: (30, 8), 80: (60, 6)}
+#: Classes of set sizes, by the similarity in percent: each is so many times as wide as the one before.
+GROWTH = {90: 1.06, 80: 1.13}
 #: N-grams of a block of documents; a task compares two blocks at most.
 BLOCK = 250_000
 #: One in so many of a block's n-grams' worth of sets is compared with all blocks of its family.
@@ -65,23 +66,64 @@ def shingles(text: str, n: int, hashes: Memo) -> np.ndarray:
     return np.unique(_mixed(total, 0))
 
 
+def _class(size: int, growth: float) -> int:
+    return int(np.searchsorted(_classes(growth), size, "right")) - 1
+
+
 @lru_cache(maxsize=4)
-def _hashing(count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The factors of the MinHash values, and the values that each band takes."""
-    rng = np.random.default_rng(11)
-    factors = rng.integers(0, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
-    return factors, np.stack([rng.permutation(HASHES)[:size] for _ in range(count)])
+def _classes(growth: float) -> np.ndarray:
+    """The least size of each class of sizes."""
+    least = [1]
+    while least[-1] < 2**40:
+        least.append(max(least[-1] + 1, int(least[-1] * growth)))
+    return np.array(least)
+
 
+@lru_cache(maxsize=4096)
+def _dealing(size_class: int, percent: int) -> tuple[int, int, np.ndarray]:
+    """For pairs whose smaller set is of a class: in how many parts they can differ, the tokens a part needs to count, and where parts begin.
 
-def bands(tokens: np.ndarray, count: int, size: int) -> np.ndarray:
-    """One hash for each band of ``size`` MinHash values; sets of similarity s share a band's with probability s^size."""
-    factors, picks = _hashing(count, size)
-    short = (tokens >> np.uint64(32)).astype(np.uint32)
-    low = np.full(HASHES, 2**32 - 1, np.uint32)
-    for start in range(0, len(short), 4096):
-        low = np.minimum(low, (short[start : start + 4096, None] * factors).min(0))
-    rows = low[picks].astype(np.uint64)
-    return _mixed((rows * _ODD[16 : 16 + size]).sum(1) + np.arange(count, dtype=np.uint64) * _ODD[3], 4).view(np.int64)
+    Parts should need many tokens, as few sets have those in common by chance, but
+    most sets must have more parts that count than parts that can differ.
+    """
+    low, end = (int(n) for n in _classes(GROWTH[percent])[size_class : size_class + 2])
+    differ = (end - 1) * (100 - percent) // percent
+    least, parts = 1, differ + 1
+    for tokens in range(1, 12):
+        for count in range(differ + 1, 3 * differ + 4):
+            mean = low / count
+            thin = sum(math.exp(i * math.log(mean) - mean - math.lgamma(i + 1)) for i in range(tokens))
+            if count * thin + math.sqrt(count * thin * (1 - thin)) <= count - differ - 1 + 0.3 * (tokens == 1):
+                least, parts = tokens, count
+                break
+        else:
+            break
+    return differ, least, np.array([-(-(i << 64) // parts) for i in range(1, parts)], np.uint64)
+
+
+def marks(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, of which any two different sets of at least ``percent`` similarity share one.
+
+    A similar set that is no larger has at least ``percent`` of this one's size, so
+    parts are dealt for each class of such sizes. A set of which too few parts count is
+    dealt anew as well, until enough do: of two sets, the one that stops first has more
+    parts that count than can differ, and the other has been dealt in that way too.
+    """
+    found, size, growth = [np.zeros(0, np.uint64)], len(tokens), GROWTH[percent]
+    if not size:
+        return np.zeros(0, np.int64)
+    for c in range(_class(-(-size * percent // 100), growth), _class(size, growth) + 1):
+        differ, least, starts = _dealing(c, percent)
+        dealt, counted = tokens, 0
+        while differ and counted <= differ:
+            at = np.concatenate([[0], np.searchsorted(dealt, starts), [size]])
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(dealt, 3), dtype=np.uint64)])[at]
+            counts = np.diff(at) >= least
+            found.append(_mixed(np.diff(sums)[counts] + np.uint64(c), 4))
+            counted = int(counts.sum())
+            if counted <= differ:
+                dealt = np.sort(_mixed(dealt, 40))
+    return np.unique(np.concatenate(found)).view(np.int64)
 
 
 def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +264,7 @@ def components(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = word_hashes()
         for part in slices(batches):
-            found = [bands(s, *BANDS[percent]) if len(s := shingles(text, n, hashes)) else np.zeros(0, np.int64) for text in part.column(1).to_pylist()]
+            found = [marks(shingles(text, n, hashes), percent) for text in part.column(1).to_pylist()]
             nodes = np.repeat(part.column(2).to_numpy(), [len(m) for m in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(nodes)], ["mark", "id"])
 

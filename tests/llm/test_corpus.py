@@ -51,6 +51,26 @@ def test_blocks_of_a_large_family_give_the_same_links(spark, monkeypatch):
     assert len(set(whole.values())) < len(whole)
 
 
+def test_sets_just_at_the_threshold_share_a_mark():
+    """Two sets of 9 and 10 runs, for many words, and longer ones that lose as much as they may."""
+    hashes, rng = jaccard_join.word_hashes(), np.random.default_rng(1)
+    for i in [2176, 33238, 41351, *range(3000)]:
+        words = [f"w{i}x{j}" for j in range(12)]
+        whole, part = (jaccard_join.marks(jaccard_join.shingles(" ".join(w), 3, hashes), 90) for w in (words, words[:11]))
+        assert np.intersect1d(whole, part).size
+    for size in range(2, 1500, 7):
+        for percent in (80, 90):
+            tokens = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            fewer = np.sort(rng.permutation(tokens)[: -(-size * percent // 100)])
+            assert len(fewer) == size or np.intersect1d(jaccard_join.marks(tokens, percent), jaccard_join.marks(fewer, percent)).size
+
+
+def test_a_pair_at_the_threshold_is_linked(spark):
+    words = [f"w2176x{j}" for j in range(12)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:11]))], "doc_id long, text string")
+    assert [r.component_id for r in jaccard_join.similar_documents(docs, 3, 90).collect()] == [1, 1]
+
+
 def test_comparisons_grow_with_the_sets_of_a_family(spark, monkeypatch):
     """A family of many blocks isn't sent to each of them as a whole, and long lists count when a side is broadcast."""
     monkeypatch.setattr(jaccard_join, "BLOCK", 1000)
