@@ -310,12 +310,14 @@ def similar_documents(docs: DataFrame, n: int, percent: int, id_col: str = "doc_
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near copies: of linked documents, that with the smallest id stays.
 
-    Of rows repeated under an id one stays; rows without an id all stay.
+    Of rows repeated with id and text one stays; different texts under an id are
+    documents of their own. Rows without an id all stay.
     """
-    found = stored(similar_documents(docs, n, percent, id_col, text_col).select(F.col(id_col).alias("_id"), "component_id"), "components").where("_id IS NOT NULL")
-    by_id = F.col(id_col) == F.col("_id")
-    copies = found.where("_id != component_id").select("_id").distinct()
-    repeated = found.groupBy("_id").count().where("count > 1").drop("count")
-    rest = docs.join(small_side(copies), by_id, "left_anti")
-    twice = small_side(repeated)
-    return rest.join(twice, by_id, "left_anti").unionByName(rest.join(twice, by_id, "left_semi").dropDuplicates([id_col]))
+    found = stored(components(docs, n, percent, id_col, text_col), "components").where("id IS NOT NULL")
+    first = found.groupBy("label").agg(F.min(F.struct("id", "node")).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    copies = found.join(first, "label").where("node != first.node").select(F.col("node").alias("_node")).distinct()
+    repeated_rows = found.groupBy(F.col("node").alias("_node")).count().where("count > 1").drop("count")
+    by_key = row_key(id_col, text_col) == F.col("_node")
+    rest = docs.join(small_side(copies), by_key, "left_anti")
+    twice = small_side(repeated_rows)
+    return rest.join(twice, by_key, "left_anti").unionByName(rest.join(twice, by_key, "left_semi").dropDuplicates([id_col, text_col]))

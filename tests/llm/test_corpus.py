@@ -81,6 +81,12 @@ def test_comparisons_grow_with_the_sets_of_a_family(spark, monkeypatch):
     assert small_side(lists, "tasks") is lists and small_side(lists.limit(1), "tasks") is not lists
 
 
+def test_a_unique_text_stays_when_its_id_has_a_copy_too(spark):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60) + " end"), (2, prose(2, 60)), (2, prose(3, 60)), (3, prose(3, 60))]
+    kept = jaccard_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([rows[0], rows[2], rows[3]])
+
+
 def test_contamination_equals_brute_force(spark, docs, texts, no_docs):
     passage = texts[12].split()
     items = spark.createDataFrame([("10", " ".join(passage[50:80])), ("9", " ".join(passage[70:90]).upper()), ("short", "Two words"), ("none", "?!"), ("null", None), ("far", prose(99, 40))], "item_id string, text string")
