@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from codeledger.llm import byte_bpe, decontamination, jaccard_join, line_quality, quality_rules, sharding, token_counts, token_files, toxic_spans, warc
 from codeledger.llm.texts import held_out, stored, tokenizer_file
@@ -40,8 +41,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The training shard, of 64, that each document goes to."""
-    return sharding.assign_shards(_table(spark, folder, "documents"), "doc_id", [f"shard-{i:03d}" for i in range(64)])
+    """Every document written to its training shard, of 64, and read back from there: its slot and shard."""
+    docs = _table(spark, folder, "documents")
+    path = sharding.write_shards(docs, "doc_id", [f"shard-{i:03d}" for i in range(64)], run_dir(spark, "shards"))
+    found = spark.read.schema(StructType([*docs.schema.fields, StructField("shard", StringType())])).parquet(path)
+    return found.select("doc_id", sharding.slot_of("doc_id").alias("slot"), "shard")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

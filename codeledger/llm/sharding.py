@@ -66,11 +66,12 @@ def assign_shards(rows: DataFrame, key: str, shards: list[str], slots: int = SLO
 def write_shards(rows: DataFrame, key: str, shards: list[str], path: str, slots: int = SLOTS, files: int = 8) -> str:
     """Write every row to its shard's folder ``path/shard=<name>``, in up to ``files`` files a shard.
 
-    Rows of a shard are spread over tasks by their slots, so no task has a whole shard.
+    Rows of a shard are spread over files by a hash of the whole row, so that a key with very many rows isn't left to one task.
     """
     if "shard" in rows.columns:
         raise ValueError("the rows have a column named shard already")
     table = F.broadcast(shard_table(rows.sparkSession, shards, slots).withColumnRenamed("slot", "_slot"))
-    placed = rows.withColumn("_slot", slot_of(F.col(f"`{key}`"), slots)).join(table, "_slot")
-    placed.repartition("shard", F.col("_slot") % files).drop("_slot").write.partitionBy("shard").parquet(path)
+    hashed = [F.col(f"`{f.name}`") for f in rows.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
+    placed = rows.withColumn("_slot", slot_of(F.col(f"`{key}`"), slots)).withColumn("_file", F.pmod(F.xxhash64(*hashed), F.lit(files))).join(table, "_slot")
+    placed.repartition("shard", "_file").drop("_slot", "_file").write.partitionBy("shard").parquet(path)
     return path

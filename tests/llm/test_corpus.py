@@ -10,7 +10,7 @@ import string
 import numpy as np
 from pyspark.sql import functions as F
 
-from codeledger.llm import decontamination, jaccard_join, line_quality, quality_rules, sharding, toxic_spans, warc
+from codeledger.llm import decontamination, jaccard_join, line_quality, quality_rules, queries, sharding, toxic_spans, warc
 from codeledger.llm.chain import Chain
 from codeledger.llm.texts import small_side
 from codeledger.session import run_dir
@@ -112,6 +112,27 @@ def test_shards_are_even_and_stay_put(spark, docs):
     assert spark.read.parquet(path).count() == docs.count()
 
 
+def test_documents_are_written_to_their_shards(spark, docs):
+    folder = run_dir(spark, "test_shard_tables")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    found = queries.document_shards(spark, folder)
+    files = found.inputFiles()
+    assert found.count() == docs.count() and all("/shard=shard-" in f for f in files)
+    written = spark.read.parquet(files[0].split("/shard=")[0])
+    assert sorted(map(str, written.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    assert {(r.doc_id, r.shard) for r in written.collect()} == {(r.doc_id, r.shard) for r in found.collect()}
+
+
+def test_rows_of_one_key_are_spread_over_files(spark):
+    rows, small = spark.range(1000).withColumn("source", F.lit("web")), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(small, "false")
+    try:
+        path = sharding.write_shards(rows, "source", ["a", "b"], run_dir(spark, "test_hot_shard"))
+    finally:
+        spark.conf.set(small, "true")
+    assert len(spark.read.parquet(path).inputFiles()) > 1
+
+
 def test_archives_hold_every_page(spark):
     pages = [(1, "http://a.example/1 2", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://a.example/3", None), (4, "u", ""), (5, "u\r\nx: y", "a\r\n\r\nWARC/1.1\r\n\r\nb" * 3000), (None, "u", "<p>é</p>"), (5, "u\r\nx: y", "a\r\n\r\nWARC/1.1\r\n\r\nb" * 3000)]
     path = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), run_dir(spark, "test_warc"), file_records=4)
