@@ -49,13 +49,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page written to WARC archives and read back: its payload's size and digest, and how it is recorded."""
-    path = warc.write_archives(_table(spark, folder, "pages"), run_dir(spark, "archives"))
+    """Every page written to WARC archives and read back, as ``recorded_pages`` has them."""
+    return recorded_pages(spark, warc.write_archives(_table(spark, folder, "pages"), run_dir(spark, "archives")))
+
+
+def recorded_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Every page in the archives below ``path``: its payload's size and digest, how it is recorded, and whether the stored payload agrees."""
     found = warc.captures(stored(warc.read_records(spark, path, with_payload=False), "archive_records"))
     found = found.select(F.col("record_id"), F.col("metadata.page_id").cast("long").alias("page_id"), "response.*")
-    held = found.where("record_type = 'response'").groupBy(F.col("record_id").alias("held_by")).agg(F.max("page_id").alias("holder"))
+    held = found.where("record_type = 'response'").groupBy(F.col("record_id").alias("held_by")).agg(F.max("page_id").alias("holder"), F.min("payload_intact").alias("intact"))
     found = found.withColumn("held_by", F.coalesce("refers_to", "record_id")).join(held, "held_by", "left")
-    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", F.when(F.col("record_type") == "revisit", F.col("holder")).alias("refers_to"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", F.when(F.col("record_type") == "revisit", F.col("holder")).alias("refers_to"), F.coalesce("intact", F.lit(False)).alias("payload_intact"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

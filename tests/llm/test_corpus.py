@@ -145,6 +145,15 @@ def test_archives_hold_every_page(spark):
         assert r.record_type == ("response" if r.page in ("2", "4", "5") else "revisit") and (r.record_type == "revisit" or (r.payload_intact and bytes(r.payload) == own))
 
 
+def test_a_damaged_payload_is_reported(spark, tmp_path):
+    """The damage is made up here: a word of one stored page is changed, which another page revisits."""
+    pages = spark.createDataFrame([(1, "u", "good words"), (2, "v", "good words"), (3, "w", "other")], "page_id long, url string, html string")
+    path = warc.write_archives(pages, run_dir(spark, "test_damage"))
+    for i, row in enumerate(spark.read.format("binaryFile").load(path).collect()):
+        (tmp_path / f"{i}.warc").write_bytes(b"".join(warc.unzipped(bytes(row.content))).replace(b"good words", b"evil words"))
+    assert {r.page_id: r.payload_intact for r in queries.recorded_pages(spark, str(tmp_path)).collect()} == {1: False, 2: False, 3: True}
+
+
 def test_rules_measure_and_keep(docs, no_docs):
     assert quality_rules.measure("a b c d e f g h x a b c d e f g h\n\nq\nq\n #")[:5] == (20, 20, 1, 1, 16)
     assert quality_rules.measure(None) == (0,) * 8
