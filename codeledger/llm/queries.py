@@ -87,5 +87,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability of being toxic, from its words."""
-    return _classified(spark, folder, toxic_spans, 0.5)
+    """Every document's probability of being toxic, from its words, and the offsets of toxic ones."""
+    docs = _table(spark, folder, "documents")
+    model = toxic_spans.train_on(docs, _table(spark, folder, "labels"))
+    found = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxic_spans.judged(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.spans")

@@ -89,7 +89,21 @@ class ToxicSpans:
 
     def spans(self, text: str, least: float = 0.5) -> list[tuple[int, int]]:
         """Character offsets of the runs of words that are more likely toxic than ``least``."""
-        toxic, found = self.marginals([text])[0] >= least, []
+        return self.runs(text, self.marginals([text])[0] >= least)
+
+    def judge(self, texts: list[str], least: float = 0.5) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
+        """Scores and spans of texts, from the same marginals."""
+        if not texts:
+            return np.zeros(0), []
+        toxic, starts = self.marginals(texts)
+        spans = [self.runs(text, hits) for text, hits in zip(texts, np.split(toxic >= least, starts[1:]), strict=True)]
+        return 1 / (1 + np.exp(-self.evidence(toxic, starts) @ self.scale)), spans
+
+    @staticmethod
+    def runs(text: str, toxic: np.ndarray) -> list[tuple[int, int]]:
+        found: list[tuple[int, int]] = []
+        if not toxic.any():
+            return found
         for word, hit, joined in zip(re.finditer(r"\S+", text), toxic, [False, *toxic], strict=False):
             if hit:
                 found = [*found[:-1], (found[-1][0], word.end())] if joined and found else [*found, word.span()]
@@ -139,6 +153,19 @@ def scored(text: Column, model: ToxicSpans) -> Column:
     return F.pandas_udf(run, "double")(text)
 
 
+def judged(text: Column, model: ToxicSpans) -> Column:
+    """A struct for a text column: ``score`` as by ``scored``, and ``spans``, each the offsets where toxic words start and end."""
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [t or "" for t in batch]
+            parts = [model.judge(texts[i : i + _BATCH]) for i in range(0, len(texts), _BATCH)]
+            spans = [[list(span) for span in found] for part in parts for found in part[1]]
+            yield pd.DataFrame({"score": np.concatenate([np.zeros(0), *[part[0] for part in parts]]), "spans": pd.Series(spans, dtype=object)})
+
+    return F.pandas_udf(run, "score double, spans array<array<int>>")(text)
+
+
 def train_on(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicSpans:
     """A model from at most ``rows`` labelled documents of each class."""
     return fit(*training_texts(docs, labels, "toxic", rows))

@@ -172,6 +172,17 @@ def test_marginals_equal_enumeration():
     assert np.allclose(chain.marginals(x, first), ones / total)
 
 
+def test_toxic_spans_are_a_column(spark):
+    """Toxic words are made up here."""
+    civil, rude = [prose(i, 80) for i in range(90)], [prose(i, 80).replace("river", "numbskull", 3) for i in range(100, 190)]
+    model = toxic_spans.fit([(t, 0) for t in civil] + [(t, 1) for t in rude], 0.5)
+    texts = ["a numbskull3 b", None, "", prose(500, 90), rude[0]]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxic_spans.judged(F.col("text"), model).alias("j")).collect()
+    assert rows[0].j.spans == [[2, 12]]
+    for r in rows:
+        assert [tuple(s) for s in r.j.spans] == model.spans(r.text or "") and abs(r.j.score - model.score([r.text or ""])[0]) < 1e-9
+
+
 def test_classifiers_learn_from_labels():
     """Toxic words and shouted lines are made up here."""
     civil = [prose(i, 80) for i in range(90)]
