@@ -16,6 +16,7 @@ from itertools import chain as joined_lists
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from codeledger.llm.labelled import training_texts
 from codeledger.llm.pretokens import Memo
 
 TRAINING_ROWS = 2500
-#: Words that the chain learns from.
+#: Words that the chain learns from, of whole texts in the order of a hash.
 TRAINING_WORDS = 300_000
 #: Lengths of word beginnings that are looked at, besides whole words.
 BEGINNINGS = (3, 4, 5, 6)
@@ -135,7 +136,10 @@ def fit(sample: list[tuple[str, int]], share: float) -> ToxicSpans:
     model = ToxicSpans(form_odds(known, y[part]), Chain(np.zeros(6), np.zeros((2, 2))), np.zeros(3))
     x, first, sizes = model.features(known)
     tags = (x[:, 2] > 0) & (np.repeat(y[part], sizes) == 1)
-    some = np.arange(len(x)) < TRAINING_WORDS
+    order = np.argsort(np.array([xxhash.xxh3_64_intdigest(t.encode("utf-8", "surrogatepass")) for t in known], np.uint64), kind="stable")
+    taken = np.zeros(len(known), bool)
+    taken[order[np.cumsum(sizes[order]) - sizes[order] < TRAINING_WORDS]] = True
+    some = np.repeat(taken, sizes)
     model.chain = train(x[some], first[some], tags[some].astype(int), rounds=40)
     model.scale = logistic(model.evidence(*model.marginals(rest)), y[~part], ridge=0.1)
     model.scale[0] += share_shift(y[~part], share)

@@ -183,6 +183,13 @@ def test_toxic_spans_are_a_column(spark):
         assert [tuple(s) for s in r.j.spans] == model.spans(r.text or "") and abs(r.j.score - model.score([r.text or ""])[0]) < 1e-9
 
 
+def test_training_words_come_from_all_texts(monkeypatch):
+    """Toxic words are made up here; all toxic texts sort behind the others."""
+    monkeypatch.setattr(toxic_spans, "TRAINING_WORDS", 3000)
+    sample = [("a " + prose(i, 80), 0) for i in range(90)] + [("z " + prose(i, 80).replace("river", "numbskull", 3), 1) for i in range(100, 190)]
+    assert toxic_spans.fit(sample, 0.5).spans("a numbskull3 b") == [(2, 12)]
+
+
 def test_classifiers_learn_from_labels():
     """Toxic words and shouted lines are made up here."""
     civil = [prose(i, 80) for i in range(90)]
