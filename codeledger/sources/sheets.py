@@ -80,6 +80,12 @@ def column_numbers(use_columns: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(items, expand)))
 
 
+def column_mask(numbers: Column) -> Column:
+    """A bit for each column number from 1 to 62, which covers all stored columns."""
+    low = F.filter(numbers, lambda n: n.between(1, 62))
+    return F.aggregate(low, F.lit(0).cast("long"), lambda mask, n: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), n)))
+
+
 def column_letters(use_columns: Column) -> Column:
     """Ordered, de-duplicated upper-case letters of a ``use_columns`` selection."""
     return F.transform(column_numbers(use_columns), number_letter)
@@ -111,23 +117,27 @@ def layout_letters(tables: CodeListTables) -> DataFrame:
     ).select("layout_id", (F.col("pos") + 1).alias("col_position"), "column_letter")
 
 
-def sheet_rows(tables: CodeListTables, kind: str, letters: list[str] | None = None) -> DataFrame:
+def sheet_rows(tables: CodeListTables, kind: str, letters: list[str] | None = None, as_array: bool = False) -> DataFrame:
     """Stored rows of every sheet of ``kind`` joined to their layout.
 
     Quarterly sheets are matched on the release alone (a quarterly release has
     one sheet); ASC sheets on release and sheet name. ``letters`` limits the
-    stored cell columns read; by default all are kept.
+    stored cell columns read; by default all are kept. ``as_array`` gives them as
+    one column ``cells``: dozens of columns carried through a join make the
+    generated code too long for the JVM to compile.
     """
-    keep = STORED_LETTERS[kind] if letters is None else letters
+    keep = [cell(x) for x in (STORED_LETTERS[kind] if letters is None else letters)]
+    keep = [F.array(*keep).alias("cells")] if as_array else keep
+    numbers = column_numbers(F.col("use_columns"))
     lay = tables.sheet_layouts.select(
-        "release_id", "sheet_name", "sheet_role", "header_row", "row_cap", column_numbers(F.col("use_columns")).alias("col_numbers")
+        "release_id", "sheet_name", "sheet_role", "header_row", "row_cap", numbers.alias("col_numbers"), column_mask(numbers).alias("col_mask")
     )
     if kind == QUARTERLY:
-        rows = tables.anweb_sheet_rows.select("release_id", "sheet_row", *[cell(x) for x in keep])
+        rows = tables.anweb_sheet_rows.select("release_id", "sheet_row", *keep)
         lay = lay.where(F.col("sheet_role") == QUARTERLY)
         joined = rows.join(lay, "release_id")
     else:
-        rows = tables.asc_sheet_rows.select("release_id", "sheet_name", "sheet_row", *[cell(x) for x in keep])
+        rows = tables.asc_sheet_rows.select("release_id", "sheet_name", "sheet_row", *keep)
         lay = lay.where(F.col("sheet_role").isin(*ASC_ROLES))
         joined = rows.join(lay, ["release_id", "sheet_name"])
     return joined
@@ -150,9 +160,14 @@ def data_rows(tables: CodeListTables, kind: str, letters: list[str] | None = Non
     return sheet_rows(tables, kind, letters).where(data_region())
 
 
+def selects(letter: str) -> Column:
+    """Whether the row's own layout selects the column ``letter``: one bit of its mask."""
+    return F.col("col_mask").bitwiseAND(F.lit(1 << letter_index(letter)).cast("long")) != 0
+
+
 def selected(letter: str) -> Column:
     """The row's cell at ``letter``, null where its own layout does not select that column."""
-    return F.when(F.array_contains("col_numbers", letter_index(letter)), F.col(cell(letter)))
+    return F.when(selects(letter), F.col(cell(letter)))
 
 
 def positional_select(rows: DataFrame, kind: str, names: list[str]) -> DataFrame:
@@ -179,11 +194,19 @@ def apply_null_tokens(c: Column, kind: str) -> Column:
     return F.when(~c.isin(*NULL_TOKENS[kind]), c)
 
 
+def _bits(kind: str) -> Column:
+    """For each stored column of ``kind`` in order, its bit in a layout's mask."""
+    return F.lit([letter_index(x) for x in STORED_LETTERS[kind]])
+
+
 def scan_cells(tables: CodeListTables, kind: str) -> DataFrame:
     """Long form of the data region: one row per data row and selected, non-null cell."""
-    pairs = F.array(*[F.struct(F.lit(x).alias("column_letter"), selected(x).alias("cell_value")) for x in STORED_LETTERS[kind]])
-    cells = data_rows(tables, kind).select("release_id", "sheet_name", "sheet_row", F.inline(pairs))
-    return cells.where(F.col("cell_value").isNotNull())
+    rows = sheet_rows(tables, kind, as_array=True).where(data_region())
+    rows = rows.select("release_id", "sheet_name", "sheet_row", "col_mask", F.posexplode("cells").alias("place", "cell_value"))
+    bit = F.call_function("shiftright", "col_mask", F.element_at(_bits(kind), F.col("place") + 1))
+    rows = rows.where(F.col("cell_value").isNotNull() & (bit.bitwiseAND(F.lit(1).cast("long")) != 0))
+    letter = F.element_at(F.lit(STORED_LETTERS[kind]), F.col("place") + 1)
+    return rows.select("release_id", "sheet_name", "sheet_row", letter.alias("column_letter"), "cell_value")
 
 
 def letter_cells(tables: CodeListTables, kind: str, letters: list[str]) -> DataFrame:
@@ -196,12 +219,13 @@ def letter_cells(tables: CodeListTables, kind: str, letters: list[str]) -> DataF
 
 def nonnull_selected_cells(tables: CodeListTables, kind: str) -> DataFrame:
     """Per data row, the number of selected cells that are non-null after null tokens."""
-    present = [
-        F.when(F.array_contains("col_numbers", letter_index(x)) & null_tokens_of(cell(x), kind).isNotNull(), 1).otherwise(0)
-        for x in STORED_LETTERS[kind]
-    ]
-    total = sum(present[1:], present[0]).cast("int")
-    return data_rows(tables, kind).select("release_id", "sheet_name", "sheet_row", total.alias("nonnull_cells"))
+
+    def present(value: Column, place: Column) -> Column:
+        bit = F.call_function("shiftright", "col_mask", F.element_at(_bits(kind), place + 1))
+        return value.isNotNull() & (bit.bitwiseAND(F.lit(1).cast("long")) != 0) & ~value.isin(*NULL_TOKENS[kind])
+
+    rows = sheet_rows(tables, kind, as_array=True).where(data_region())
+    return rows.select("release_id", "sheet_name", "sheet_row", F.size(F.filter("cells", present)).alias("nonnull_cells"))
 
 
 def workbook_scan(tables: CodeListTables) -> DataFrame:
