@@ -4,7 +4,7 @@ Plain Parquet tables have no ``MERGE``, so an upsert is two joins on the key:
 
 * the target left-joined to the resolved feed: matched rows take the feed's
   update columns, even nulls; every other column and every unmatched row stay;
-* the feed anti-joined to the target's keys: those rows are inserted.
+* the feed anti-joined to those of its keys that the target holds: the rest is inserted.
 
 Equality on the key never matches a null, so a feed row with a null key part
 is always inserted and a target row with one is always kept, as a unique index
@@ -99,7 +99,9 @@ def upsert(
             for c in columns
         ]
     )
-    inserted = feed.join(target.select(*keys).where(present), keys, "left_anti").select(*columns)
+    # The feed's keys that the target holds are found with the feed as the small side, so a small feed shuffles no target row.
+    held = target.select(*keys).where(present).join(feed.select(*keys), keys, "left_semi").distinct()
+    inserted = feed.join(held, keys, "left_anti").select(*columns)
     return updated.unionByName(inserted).unionByName(src.where(~present).select(*columns))
 
 

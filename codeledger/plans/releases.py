@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from codeledger.functions import effective_year, run_date, run_month, run_year, year_begin, year_end, year_text
 from codeledger.plans import lists
 from codeledger.schemas import INPUT_SCHEMAS
-from codeledger.session import job_dir, run_dir
+from codeledger.session import job_dir
 from codeledger.sources import sinks
 from codeledger.sources.jdbc import LOOKUP_COLUMNS
 from codeledger.sources.sheets import ASC, QUARTERLY, accepted_releases
 from codeledger.sources.tables import CodeListTables
 
+BUILDERS = {QUARTERLY: lists.build_quarterly_list, ASC: lists.build_asc_list}
+
 
 def run_date_query(spark: SparkSession, root: str) -> DataFrame:
     """The one run date of each release: its publication date; the clock is never read."""
@@ -133,42 +136,58 @@ def log_event(runs: DataFrame, event: str, log: str) -> None:
     events.write.mode("append").parquet(log)
 
 
-def rerun_pending(spark: SparkSession, root: str, pending: DataFrame, out: str, log: str) -> dict[str, str]:
-    """Load the pending releases again and append their runs to ``log``.
+def rerun_pending(spark: SparkSession, root: str, pending: DataFrame, place: str) -> None:
+    """Load the pending releases again: their rows join the lists below ``place``, and their runs the log there.
 
     Every run is logged as ``started`` before anything is loaded, so a stop
     leaves it interrupted. Once a list's rows are written, the runs of accepted
-    releases are ``committed`` and those of rejected ones ``failed``. Returns
-    the folder of each list's rows.
+    releases are ``committed`` and those of rejected ones ``failed``. Rows carry
+    their run's id, and :func:`resumed_rows` reads those of committed runs alone.
     """
-    known = CodeListTables(spark, root).load_runs.select("run_id").unionByName(logged_runs(spark, log).select("run_id"))
-    next_run = F.lit((known.agg(F.max("run_id")).first()[0] or 0) + 1)
-    numbered = pending.select((next_run + F.monotonically_increasing_id()).alias("run_id"), "release_id", "list_kind")
-    # The numbers must not change between events, so they are written once and read back.
-    runs = spark.read.schema(numbered.schema).parquet(sinks.publish(numbered, f"{out}/runs"))
-    log_event(runs, "started", log)
-    paths = {}
-    for kind, builder in ((QUARTERLY, lists.build_quarterly_list), (ASC, lists.build_asc_list)):
+    # Ids are drawn by chance, so that two resumes at the same time don't share one.
+    run_id = F.xxhash64(F.lit(uuid.uuid4().hex), "release_id").bitwiseAND(F.lit(2**63 - 1))
+    numbered = pending.select(run_id.alias("run_id"), "release_id", "list_kind")
+    runs = spark.read.schema(numbered.schema).parquet(sinks.publish(numbered, f"{place}/runs"))
+    log_event(runs, "started", f"{place}/log")
+    for kind, builder in BUILDERS.items():
         chosen = runs.where(F.col("list_kind") == kind)
         tables = CodeListTables(spark, root, releases=chosen)
-        paths[kind] = sinks.publish(builder(tables), f"{out}/{kind}")
+        sinks.publish(builder(tables).join(chosen.select("release_id", "run_id"), "release_id"), f"{place}/{kind}")
         accepted = accepted_releases(tables, kind).select("release_id")
-        log_event(chosen.join(accepted, "release_id", "left_semi"), "committed", log)
-        log_event(chosen.join(accepted, "release_id", "left_anti"), "failed", log)
-    return paths
+        log_event(chosen.join(accepted, "release_id", "left_semi"), "committed", f"{place}/log")
+        log_event(chosen.join(accepted, "release_id", "left_anti"), "failed", f"{place}/log")
+
+
+def resumed_place(spark: SparkSession, root: str) -> str:
+    """The lasting folder of the loads that resumes have made up for on the tables below ``root``."""
+    return job_dir(spark, "resumed_loads", root)
+
+
+def resumed_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The list rows of every release of ``kind`` that a resume has loaded, each release once.
+
+    Rows of runs that were stopped before their commit are left out, and of a
+    release that two resumes committed at the same time, one run counts.
+    """
+    place = resumed_place(spark, root)
+    committed = logged_runs(spark, f"{place}/log").where("event = 'committed'").groupBy("release_id").agg(F.min("run_id").alias("run_id"))
+    versions = sinks.complete_versions(spark, f"{place}/{kind}")
+    if not versions:
+        raise FileNotFoundError(f"no {kind} release has been resumed yet")
+    return spark.read.parquet(*versions).join(committed, ["release_id", "run_id"], "left_semi").drop("run_id")
 
 
 def resume_interrupted_loads(spark: SparkSession, root: str) -> DataFrame:
     """Releases that still need loading after failures, stops or no attempt at all, by the stored ``load_runs``.
 
-    Those that no earlier resume has loaded either are then loaded, and their
-    runs join the lasting log that the next resume reads.
+    Those that no earlier resume has loaded either are then loaded into the
+    lasting lists that :func:`resumed_rows` reads, and their runs join the log
+    that the next resume reads.
     """
-    tables = CodeListTables(spark, root)
-    out, log = run_dir(spark, "resumed_loads"), job_dir(spark, "resumed_load_runs", root)
+    tables, place = CodeListTables(spark, root), resumed_place(spark, root)
     listed = pending_loads(tables.load_runs, tables.list_releases)
-    left = pending_loads(tables.load_runs.unionByName(logged_runs(spark, log)), tables.list_releases)
-    rerun_pending(spark, root, left, out, log)
+    left = pending_loads(tables.load_runs.unionByName(logged_runs(spark, f"{place}/log")), tables.list_releases)
+    rerun_pending(spark, root, left, place)
     return listed
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from codeledger.plans import lists, releases
-from codeledger.session import job_dir
 from codeledger.sources.tables import CodeListTables
 from codeledger.streaming import deliveries
 
@@ -104,7 +103,7 @@ def test_a_stopped_batch_neither_loses_nor_repeats_rows(spark, monkeypatch, stop
     assert sorted(map(tuple, found)) == [(1, "A1001"), (2, "A1002")]
 
 
-def test_a_second_resume_loads_only_what_the_first_could_not(spark):
+def test_a_second_resume_loads_only_what_the_first_could_not(spark, monkeypatch):
     bad = [(2, 1, *["wrong header"] * 48)]
     root = folder(
         spark,
@@ -113,11 +112,24 @@ def test_a_second_resume_loads_only_what_the_first_could_not(spark):
         anweb_sheet_rows=sheet(QUARTERLY, 1, [{"A": "A1001"}]) + bad + sheet(QUARTERLY, 3, [{"A": "A1003"}]),
         load_runs=[(7, 3, "quarterly_load", event, dt.datetime(2024, 1, 9)) for event in ("started", "committed")],
     )
-    listed = releases.resume_interrupted_loads(spark, root)
-    assert sorted(r["release_id"] for r in listed.collect()) == [1, 2]
-    log = releases.logged_runs(spark, job_dir(spark, "resumed_load_runs", root))
-    assert {(r["release_id"], r["event"]) for r in log.collect()} == {(1, "started"), (1, "committed"), (2, "started"), (2, "failed")}
-    assert log.agg(F.min("run_id")).first()[0] > 7
-    releases.resume_interrupted_loads(spark, root)
-    again = releases.logged_runs(spark, job_dir(spark, "resumed_load_runs", root)).where("event = 'started'").groupBy("release_id").count()
-    assert {tuple(r) for r in again.collect()} == {(1, 1), (2, 2)}
+    place, log_event = releases.resumed_place(spark, root), releases.log_event
+
+    def stopped(runs, event, log):
+        if event == "committed":
+            raise InterruptedError
+        log_event(runs, event, log)
+
+    monkeypatch.setattr(releases, "log_event", stopped)
+    with pytest.raises(InterruptedError):  # the rows are written, but their runs never end
+        releases.resume_interrupted_loads(spark, root)
+    monkeypatch.undo()
+
+    def ends():
+        found = releases.logged_runs(spark, f"{place}/log").groupBy("release_id", "event").count().collect()
+        return {(r["release_id"], r["event"]): r["count"] for r in found}
+
+    for tries in (1, 2):
+        listed = releases.resume_interrupted_loads(spark, root)
+        assert sorted(r["release_id"] for r in listed.collect()) == [1, 2]
+        assert ends() == {(1, "started"): 2, (1, "committed"): 1, (2, "started"): 1 + tries, (2, "failed"): tries}
+        assert [r["hcpcs_code"] for r in releases.resumed_rows(spark, root, QUARTERLY).collect()] == ["A1001"]
