@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from codeledger.llm import byte_bpe, decontamination, jaccard_join, line_quality, quality_rules, sharding, token_counts, token_files, toxic_spans, warc
+from codeledger.llm import byte_bpe, decontamination, jaccard_join, line_quality, nearest, quality_rules, sharding, token_counts, token_files, toxic_spans, warc
 from codeledger.llm.texts import held_out, stored, tokenizer_file
 from codeledger.session import run_dir
 
@@ -92,3 +92,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxic_spans.train_on(docs, _table(spark, folder, "labels"))
     found = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxic_spans.judged(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.spans")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by its id."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 100 = 0"))

@@ -56,3 +56,12 @@ def small_side(df: DataFrame, lists: str | None = None) -> DataFrame:
     """
     rows = df.agg(F.sum(F.size(lists) + 1)).first()[0] or 0 if lists else df.count()
     return F.broadcast(df) if rows <= SMALL_SIDE else df
+
+
+def numbered(df: DataFrame, order: list[Column], job: str) -> DataFrame:
+    """``df`` in the given order, written once, with ``at``: numbers that ascend in that order, without gaps inside a written partition.
+
+    No task has to hold all rows with equal first keys: the order is dealt by ranges, and rows equal in all keys by chance.
+    """
+    placed = df.orderBy(*order, F.rand(7)).withColumn("at", F.monotonically_increasing_id())
+    return stored(placed, job)
