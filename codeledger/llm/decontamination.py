@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeledger.llm.texts import small_side, stored
+from codeledger.llm.texts import free_name, small_side, stored
 
 WINDOW = 10
 GRAM = 5
@@ -91,7 +91,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     windows = found.select("item", "len", F.coalesce(*[F.when(F.col("len") == n, grams("words", n)) for n in lengths]).alias("windows"))
     wanted = stored(pairs.groupBy("id", "text_key").agg(F.collect_set("item").alias("wanted")), "suspect_documents")
     texts = docs.select(key[0].alias("_id"), key[1].alias("_key"), F.col(text_col).alias("text"))
-    both = texts.join(small_side(wanted), F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key"))).dropDuplicates(["id", "text_key"])
+    both = texts.join(small_side(wanted, "wanted"), F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key"))).dropDuplicates(["id", "text_key"])
     both = both.select("id", "text_key", words(F.col("text")).alias("words"), F.explode("wanted").alias("item")).join(windows, "item")
     for n in lengths:
         both = both.withColumn(f"runs_{n}", grams("words", n))
@@ -115,7 +115,11 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
 
 def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark window occurs, with their columns as they are."""
-    found = contamination(docs, items, id_col, text_col).where("n_hit > 0").select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct()
+    """The rows of ``docs`` in which no benchmark window occurs, with their columns as they are.
+
+    Null and empty texts have no words, so they stay; repeated rows go or stay together.
+    """
+    own_id, key = free_name(docs, "hit_id"), free_name(docs, "hit_text")
+    found = contamination(docs, items, id_col, text_col).where("n_hit > 0").select(F.col(id_col).alias(own_id), F.col("text_key").alias(key)).distinct()
     found = small_side(stored(found, "contaminated_documents"))
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("_key")), "left_anti")
+    return docs.join(found, F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(F.col(text_col).cast("string")) == F.col(key)), "left_anti")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeledger.llm.pretokens import Memo
-from codeledger.llm.texts import slices, small_side, stored, text_rows
+from codeledger.llm.texts import free_name, slices, small_side, stored, text_rows
 from codeledger.operators.graphs import connected_components
 
 #: Classes of set sizes, by the similarity in percent: each is so many times as wide as the one before.
@@ -205,9 +205,10 @@ def open_tasks(sets: DataFrame, shared: DataFrame) -> DataFrame:
     known = stored(known.join(unsettled, "mark"), "open_marks")
     members = known.select("rep", "n", "label").distinct()
     packs = int(members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // BLOCK) + 1
-    weight = members.groupBy("label").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    # Only labels of more than one block are joined: they are few, and no task gets all marks of a label.
+    weight = small_side(stored(members.groupBy("label").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks")).where("blocks > 1"), "large_labels"))
     home = F.when(F.col("blocks") > 1, F.xxhash64("label", F.pmod(F.xxhash64("rep"), F.col("blocks")))).otherwise(F.pmod(F.xxhash64("label"), F.lit(packs)))
-    known = stored(known.join(weight, "label").select("mark", "rep", "family", "label", home.alias("home")), "open_homes")
+    known = stored(known.join(weight, "label", "left").select("mark", "rep", "family", "label", home.alias("home")), "open_homes")
     homes = known.groupBy("mark", F.col("home").alias("other")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
     sent = known.join(homes, "mark").where("low != label OR high != label")
     return sent.select("rep", "family", F.lit(True).alias("split"), F.xxhash64(F.least("home", "other"), F.greatest("home", "other")).alias("task")).distinct()
@@ -315,9 +316,10 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
     """
     found = stored(components(docs, n, percent, id_col, text_col), "components").where("id IS NOT NULL")
     first = found.groupBy("label").agg(F.min(F.struct("id", "node")).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    copies = found.join(first, "label").where("node != first.node").select(F.col("node").alias("_node")).distinct()
-    repeated_rows = found.groupBy(F.col("node").alias("_node")).count().where("count > 1").drop("count")
-    by_key = row_key(id_col, text_col) == F.col("_node")
+    key = free_name(docs, "node")
+    copies = found.join(first, "label").where("node != first.node").select(F.col("node").alias(key)).distinct()
+    repeated_rows = found.groupBy(F.col("node").alias(key)).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
+    by_key = row_key(id_col, text_col) == F.col(key)
     rest = docs.join(small_side(copies), by_key, "left_anti")
     twice = small_side(repeated_rows)
     return rest.join(twice, by_key, "left_anti").unionByName(rest.join(twice, by_key, "left_semi").dropDuplicates([id_col, text_col]))

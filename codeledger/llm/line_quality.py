@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from codeledger.llm.chain import Chain, logistic, share_shift, train
 from codeledger.llm.labelled import training_texts
+from codeledger.llm.texts import runs
 
 TRAINING_ROWS = 2500
+#: Texts that are scored at a time, fewer if they are long.
 _BATCH = 500
 
 
@@ -88,12 +90,12 @@ def fit(sample: list[tuple[str, int]], share: float) -> LineQuality:
 def scored(text: Column, model: LineQuality) -> Column:
     """The probability of good quality for a text column; null and empty texts are one empty line."""
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts = [t or "" for t in batch]
-            yield pd.Series(np.concatenate([np.zeros(0), *[model.score(texts[i : i + _BATCH]) for i in range(0, len(texts), _BATCH)]]))
+            yield pd.Series(np.concatenate([np.zeros(0), *[model.score(run) for run in runs(texts, _BATCH)]]))
 
-    return F.pandas_udf(run, "double")(text)
+    return F.pandas_udf(apply, "double")(text)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LineQuality:

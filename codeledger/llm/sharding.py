@@ -13,8 +13,12 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeledger.llm.texts import free_name
+
 #: Slots of the table, a prime; at least a hundred for each shard keeps shards within about a percent.
 SLOTS = 65537
+#: Bytes of a file that shards are written in, about.
+FILE_BYTES = 256 << 20
 
 
 def _number(text: str, salt: str) -> int:
@@ -63,15 +67,20 @@ def assign_shards(rows: DataFrame, key: str, shards: list[str], slots: int = SLO
     return placed.join(F.broadcast(shard_table(rows.sparkSession, shards, slots)), "slot").select(F.col("key").alias(key), "slot", "shard")
 
 
-def write_shards(rows: DataFrame, key: str, shards: list[str], path: str, slots: int = SLOTS, files: int = 8) -> str:
-    """Write every row to its shard's folder ``path/shard=<name>``, in up to ``files`` files a shard.
+def write_shards(rows: DataFrame, key: str, shards: list[str], path: str, slots: int = SLOTS, files: int | None = None) -> str:
+    """Write every row to its shard's folder ``path/shard=<name>``, in up to ``files`` files a shard: by default eight, or as many as keep them near 256 MB.
 
     Rows of a shard are spread over files by a hash of the whole row, so that a key with very many rows isn't left to one task.
     """
     if "shard" in rows.columns:
         raise ValueError("the rows have a column named shard already")
-    table = F.broadcast(shard_table(rows.sparkSession, shards, slots).withColumnRenamed("slot", "_slot"))
+    if files is None:
+        texts = [F.coalesce(F.octet_length(f"`{name}`"), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+        size = rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0
+        files = max(8, -(-size // (len(shards) * FILE_BYTES)))
+    slot, file = free_name(rows, "slot"), free_name(rows, "file")
+    table = F.broadcast(shard_table(rows.sparkSession, shards, slots).withColumnRenamed("slot", slot))
     hashed = [F.col(f"`{f.name}`") for f in rows.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
-    placed = rows.withColumn("_slot", slot_of(F.col(f"`{key}`"), slots)).withColumn("_file", F.pmod(F.xxhash64(*hashed), F.lit(files))).join(table, "_slot")
-    placed.repartition("shard", "_file").drop("_slot", "_file").write.partitionBy("shard").parquet(path)
+    placed = rows.withColumns({slot: slot_of(F.col(f"`{key}`"), slots), file: F.pmod(F.xxhash64(*hashed), F.lit(files))}).join(table, slot)
+    placed.repartition("shard", file).drop(slot, file).write.partitionBy("shard").parquet(path)
     return path

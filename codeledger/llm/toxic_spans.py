@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from codeledger.llm.chain import Chain, logistic, share_shift, train
 from codeledger.llm.labelled import training_texts
 from codeledger.llm.pretokens import Memo
+from codeledger.llm.texts import runs
 
 TRAINING_ROWS = 2500
 #: Words that the chain learns from, of whole texts in the order of a hash.
@@ -33,6 +34,7 @@ BEGINNINGS = (3, 4, 5, 6)
 #: document of fifty; copies of a few texts don't bring their ordinary words there.
 LEAST_ODDS = 3.0
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+#: Texts that are scored at a time, fewer if they are long.
 _BATCH = 200
 
 
@@ -149,25 +151,25 @@ def fit(sample: list[tuple[str, int]], share: float) -> ToxicSpans:
 def scored(text: Column, model: ToxicSpans) -> Column:
     """The probability that a text is toxic, for a text column; a null text is an empty one."""
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts = [t or "" for t in batch]
-            yield pd.Series(np.concatenate([np.zeros(0), *[model.score(texts[i : i + _BATCH]) for i in range(0, len(texts), _BATCH)]]))
+            yield pd.Series(np.concatenate([np.zeros(0), *[model.score(run) for run in runs(texts, _BATCH)]]))
 
-    return F.pandas_udf(run, "double")(text)
+    return F.pandas_udf(apply, "double")(text)
 
 
 def judged(text: Column, model: ToxicSpans) -> Column:
     """A struct for a text column: ``score`` as by ``scored``, and ``spans``, each the offsets where toxic words start and end."""
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch]
-            parts = [model.judge(texts[i : i + _BATCH]) for i in range(0, len(texts), _BATCH)]
+            parts = [model.judge(run) for run in runs(texts, _BATCH)]
             spans = [[list(span) for span in found] for part in parts for found in part[1]]
             yield pd.DataFrame({"score": np.concatenate([np.zeros(0), *[part[0] for part in parts]]), "spans": pd.Series(spans, dtype=object)})
 
-    return F.pandas_udf(run, "score double, spans array<array<int>>")(text)
+    return F.pandas_udf(apply, "score double, spans array<array<int>>")(text)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicSpans:
@@ -176,5 +178,8 @@ def train_on(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> T
 
 
 def civil_documents(docs: DataFrame, labels: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with their columns as they are."""
+    """The rows of ``docs`` that score below ``threshold``, with their columns as they are.
+
+    Null and empty texts have no toxic word, so they stay; repeated rows share one score.
+    """
     return docs.where(scored(F.col(f"`{text_col}`"), train_on(docs, labels)) < threshold)
