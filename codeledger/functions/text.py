@@ -103,3 +103,8 @@ def packed_date(c: Column) -> Column:
 def is_valid_packed_date(c: Column) -> Column:
     """True when :func:`packed_date` finds a date in a non-null cell."""
     return packed_date(c).isNotNull()
+
+
+def words(c: Column) -> Column:
+    """The words of a text in lower case, repeats kept: runs of letters and decimal digits of any script; none for a null."""
+    return F.coalesce(F.regexp_extract_all(F.lower(c), F.lit(r"([\p{L}\p{Nd}]+)"), F.lit(1)), F.array().cast("array<string>"))

@@ -13,8 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeledger.functions import audit_user, recode_flag, run_date
-from codeledger.operators.upsert import insert_select, repeated_keys, upsert
+from codeledger.functions import audit_user, effective_year, recode_flag, run_date
+from codeledger.operators.upsert import insert_select, keep_one_per_key, key_present, repeated_keys, upsert
 from codeledger.operators.versions import latest_versions, rank_versions, rerank
 from codeledger.plans import lists
 from codeledger.plans.quarterly import effective_year_rows
@@ -22,6 +22,7 @@ from codeledger.plans.releases import content_fingerprint
 from codeledger.schemas import CODE_DIM_COLUMNS, CODE_DIM_KEY, CODE_DIM_UPDATE, CODE_DIM_USER_PREFIX, INPUT_SCHEMAS
 from codeledger.session import job_dir, run_dir
 from codeledger.sources import sinks
+from codeledger.sources.sheets import QUARTERLY, accepted_releases
 from codeledger.sources.tables import CodeListTables
 
 FEED_AS_OF = dt.date(2025, 7, 31)
@@ -96,8 +97,8 @@ def code_dimension_feed_of(
     return feed_columns(code_versions(q), as_of, user)
 
 
-def feed_columns(versions: DataFrame, as_of: dt.date = FEED_AS_OF, user: str | None = FEED_USER) -> DataFrame:
-    """Code versions under the feed's column names, with its audit stamps."""
+def feed_columns(versions: DataFrame, as_of: dt.date | Column = FEED_AS_OF, user: str | None = FEED_USER, *more: str) -> DataFrame:
+    """Code versions under the feed's column names, with its audit stamps and ``more`` columns as they are."""
     return versions.select(
         "publisher_id",
         "hcpcs_code",
@@ -108,6 +109,7 @@ def feed_columns(versions: DataFrame, as_of: dt.date = FEED_AS_OF, user: str | N
         F.col("add_dt").alias("added_to_file_date"),
         run_date(as_of).alias("last_edit_date"),
         audit_user(CODE_DIM_USER_PREFIX, user).alias("user_id"),
+        *more,
     )
 
 
@@ -201,6 +203,38 @@ def merge_code_dimension(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def backfilled_dimension(tables: CodeListTables, user: str | None = FEED_USER, rollover_month: int = 8) -> DataFrame:
+    """The code dimension as it is after a merge on every past publication date of each publisher, from an empty table on.
+
+    The merges aren't run one by one. A run's feed has the versions of its effective year
+    that were published up to its date, so it holds all that the year's earlier runs held.
+    A key without nulls ends up as the last run that held it left it, which one
+    aggregation finds. Rows with a null in the key never match, so each stays once
+    for every run that held it.
+    """
+    releases = accepted_releases(tables, QUARTERLY).select("release_id", "publisher_id", "published_on")
+    year = effective_year(F.col("published_on"), rollover_month).cast("int").alias("run_year")
+    runs = releases.groupBy("publisher_id", year).agg(F.collect_set("published_on").alias("runs"))  # a year's days at most
+    published = lists.build_quarterly_list(tables).join(releases.select("release_id", "published_on"), "release_id")
+    version = ["publisher_id", "hcpcs_code", "clndr_hcpcs_yr_num", "short_description", recode_flag(F.col("asc_grp")).alias("hcpcs_group"), "asc_dt", "term_dt", "add_dt", "act_eff_dt"]
+    versions = published.groupBy(*version).agg(F.min("published_on").alias("first")).withColumn("run_year", F.col("clndr_hcpcs_yr_num").cast("int"))
+    held = versions.join(runs, ["publisher_id", "run_year"]).withColumn("runs", F.filter("runs", lambda run: run >= F.col("first"))).where(F.size("runs") > 0)
+    held = feed_columns(held, run_date(F.array_max("runs")), user, "runs").checkpoint()
+    keyed = keep_one_per_key(held.where(key_present(CODE_DIM_KEY)).drop("runs"), CODE_DIM_KEY, [F.col(c) for c in ("last_edit_date", "hcpcs_group", "hcpcs_group_end_dt")])
+    repeated = held.where(~key_present(CODE_DIM_KEY)).withColumn("last_edit_date", F.explode("runs")).drop("runs")
+    return keyed.unionByName(repeated).select(*CODE_DIM_COLUMNS)
+
+
+def backfill_code_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the code dimension from all past publication dates and publish it as a complete version.
+
+    A stopped backfill leaves the version before it in place, and running it again gives the same table.
+    """
+    base = job_dir(spark, "code_dimension_backfill", root)
+    sinks.publish(backfilled_dimension(CodeListTables(spark, root)), base)
+    return sinks.read_published(spark, base, DIM_SCHEMA)
+
+
 def upsert_many_targets(spark: SparkSession, root: str) -> DataFrame:
     """One feed merged into several targets, each on its own and published on its own."""
     return merge_code_dimension(spark, root)

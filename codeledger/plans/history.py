@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from codeledger.functions import run_date
 from codeledger.plans import lists
+from codeledger.schemas import QUARTERLY_SHEET_NAMES
 from codeledger.sources.sheets import QUARTERLY, accepted_releases
 from codeledger.sources.tables import CodeListTables
 
@@ -222,6 +223,36 @@ def asc_codes_missing_from_list(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def release_column_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each list column's values moved from a publisher's month to its next one: 0 for equal shares, 1 for no value in common.
+
+    Columns are named by position, so one that suddenly holds other values has
+    probably been shifted. Each month's value counts are made once and then counted
+    for the month itself and, with a minus, for the next one.
+    """
+    rows = lists.build_quarterly_list(CodeListTables(spark, root)).join(CodeListTables(spark, root).list_releases.select("release_id", "release_month"), "release_id")
+    key = ["publisher_id", "release_month"]
+    rows = rows.select(*key, *QUARTERLY_SHEET_NAMES).distinct()
+    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in QUARTERLY_SHEET_NAMES])
+    counts = rows.select(*key, F.inline(pairs)).groupBy(*key, "column_name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    months = counts.where(F.col("column_name") == QUARTERLY_SHEET_NAMES[0]).groupBy(*key).agg(F.sum("n").alias("rows"))
+    order = Window.partitionBy("publisher_id").orderBy("release_month")
+    months = months.withColumns({"prev_month": F.lag("release_month").over(order), "next_month": F.lead("release_month").over(order)})
+    shares = counts.join(months, key).withColumn("share", F.col("n") / F.col("rows"))
+    sides = F.array(F.struct(F.col("release_month").alias("month"), F.col("share").alias("later"), F.lit(0.0).alias("earlier")), F.struct(F.col("next_month").alias("month"), F.lit(0.0).alias("later"), F.col("share").alias("earlier")))
+    sides = shares.select("publisher_id", "column_name", "value", F.inline(sides)).where("month IS NOT NULL")
+    by_value = sides.groupBy("publisher_id", "month", "column_name", "value").agg(F.sum("later").alias("later"), F.sum("earlier").alias("earlier"))
+
+    def null_share(side: str) -> Column:
+        return F.round(F.sum(F.when(F.col("value").isNull(), F.col(side)).otherwise(0.0)), 6)
+
+    found = by_value.groupBy("publisher_id", F.col("month").alias("release_month"), "column_name").agg(
+        F.round(F.sum(F.abs(F.col("later") - F.col("earlier"))) / 2, 6).alias("distance"), null_share("later").alias("null_share"), null_share("earlier").alias("prev_null_share")
+    )
+    previous = months.where("prev_month IS NOT NULL").select(*key, "prev_month")
+    return found.join(previous, key).select(*key, "column_name", "prev_month", "distance", "null_share", "prev_null_share")
+
+
 def orphan_codes(spark: SparkSession, root: str) -> DataFrame:
     """Published codes, per publisher and source list, that the descriptor lookup does not know."""
     tables = CodeListTables(spark, root)

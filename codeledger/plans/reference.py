@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codeledger.functions import run_date, strip_whitespace
+from codeledger.functions import recode_flag, run_date, strip_whitespace
 from codeledger.plans import lists
 from codeledger.schemas import QUARTERLY_LIST_COLUMNS, QUARTERLY_SHEET_NAMES
 from codeledger.session import job_dir
@@ -33,6 +33,11 @@ def current_releases(tables: CodeListTables, kind: str, as_of: dt.date) -> DataF
     return known.join(latest, ["publisher_id", "published_on"], "left_semi").select("release_id")
 
 
+def current_quarterly_list(tables: CodeListTables, as_of: dt.date = AS_OF) -> DataFrame:
+    """The rows of each publisher's current quarterly list."""
+    return lists.build_quarterly_list(tables).join(current_releases(tables, QUARTERLY, as_of), "release_id", "left_semi")
+
+
 def _texts(column: str) -> Column:
     return F.sort_array(F.collect_set(column))
 
@@ -40,8 +45,7 @@ def _texts(column: str) -> Column:
 def combined_code_reference(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every code of a publisher's current quarterly or ASC list: its flags, status, descriptions and end date."""
     tables, key = CodeListTables(spark, root), ["publisher_id", "hcpcs_code"]
-    quarterly = lists.build_quarterly_list(tables).join(current_releases(tables, QUARTERLY, as_of), "release_id", "left_semi")
-    quarterly = quarterly.where("hcpcs_code IS NOT NULL").groupBy(*key).agg(
+    quarterly = current_quarterly_list(tables, as_of).where("hcpcs_code IS NOT NULL").groupBy(*key).agg(
         F.lit(True).alias("listed"),
         F.coalesce(F.bool_or(F.col("asc_grp") == "YY"), F.lit(False)).alias("flagged"),
         _texts("short_description").alias("quarterly_texts"),
@@ -66,6 +70,32 @@ def combined_code_reference(spark: SparkSession, root: str, as_of: dt.date = AS_
     return _published(combined, "combined_code_reference", root)
 
 
+def master_code_list(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One record for each code in any publisher's current quarterly list, where most publishers decide each attribute.
+
+    A publisher backs every value that its rows for the code hold. On a tie a value
+    beats a null, then the smaller one wins. ``contested`` names the attributes whose
+    value some publisher of the code doesn't back.
+    """
+    listed = current_quarterly_list(CodeListTables(spark, root), as_of).where("hcpcs_code IS NOT NULL")
+    values = {
+        "hcpcs_description": F.col("short_description"),
+        "hcpcs_group": recode_flag(F.col("asc_grp")),
+        "hcpcs_group_begin_dt": F.col("asc_dt"),
+        "hcpcs_group_end_dt": F.col("term_dt"),
+        "added_to_file_date": F.col("add_dt"),
+    }
+    pairs = F.array(*[F.struct(F.lit(name).alias("name"), value.cast("string").alias("value")) for name, value in values.items()])
+    backed = listed.select("publisher_id", "hcpcs_code", F.inline(pairs)).distinct()
+    votes = backed.groupBy("hcpcs_code", "name", "value").agg(F.count(F.lit(1)).alias("backers"))
+    best = votes.groupBy("hcpcs_code", "name").agg(F.min(F.struct((-F.col("backers")).alias("backers"), F.col("value").isNull().alias("missing"), "value")).alias("best"))
+    publishers = backed.select("publisher_id", "hcpcs_code").distinct().groupBy("hcpcs_code").agg(F.count(F.lit(1)).cast("int").alias("n_publishers"))
+    best = best.join(publishers, "hcpcs_code")
+    won = [F.max(F.when(F.col("name") == name, F.col("best.value"))).cast("date" if name.endswith(("_dt", "_date")) else "string").alias(name) for name in values]
+    contested = F.sort_array(F.collect_set(F.when(-F.col("best.backers") < F.col("n_publishers"), F.col("name"))))
+    return _published(best.groupBy("hcpcs_code", "n_publishers").agg(*won, contested.alias("contested")), "master_code_list", root)
+
+
 def full_long_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """Each item's long description from its first line and the lines that continue it.
 
