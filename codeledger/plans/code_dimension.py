@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeledger.functions import audit_user, effective_year, recode_flag, run_date
+from codeledger.operators.changes import check_changes, version_changes
 from codeledger.operators.upsert import insert_select, keep_one_per_key, key_present, repeated_keys, upsert
 from codeledger.operators.versions import latest_versions, rank_versions, rerank
 from codeledger.plans import lists
@@ -203,6 +204,23 @@ def merge_code_dimension(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def published_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the code dimension merge changes in each copy, for followers that don't want to load it all again.
+
+    The changes are published as a table of their own once they are known to lead from the old to the new version.
+    """
+    tables, base = CodeListTables(spark, root), run_dir(spark, "code_dimension")
+    run_merge_code_dimension(spark, root, base)
+    found = []
+    for name in TARGETS:
+        old, new = tables.table(f"code_dim_{name}"), sinks.read_published(spark, f"{base}/{name}", DIM_SCHEMA)
+        changes = version_changes(old, new).checkpoint()
+        check_changes(old, new, changes)
+        found.append(changes.select(F.lit(name).alias("target"), *CODE_DIM_COLUMNS, "copies_change"))
+    changes = found[0].unionByName(found[1])
+    return spark.read.schema(changes.schema).parquet(sinks.publish(changes, job_dir(spark, "code_dimension_changes", root)))
+
+
 def backfilled_dimension(tables: CodeListTables, user: str | None = FEED_USER, rollover_month: int = 8) -> DataFrame:
     """The code dimension as it is after a merge on every past publication date of each publisher, from an empty table on.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codeledger.functions import recode_flag, run_date, strip_whitespace
+from codeledger.operators.changes import word_changes
 from codeledger.plans import lists
 from codeledger.schemas import QUARTERLY_LIST_COLUMNS, QUARTERLY_SHEET_NAMES
 from codeledger.session import job_dir
@@ -125,6 +126,25 @@ def full_long_descriptions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def description_word_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The words that each month's list removed from and added to a code's long description since the publisher's month before.
+
+    A code whose items have several descriptions in a month has none there, as nothing tells which belong together.
+    """
+    releases = CodeListTables(spark, root).list_releases.select("release_id", "publisher_id", "release_month")
+    items = full_long_descriptions(spark, root).join(releases, "release_id").select("publisher_id", "release_month", "hcpcs_code", "full_description").distinct().checkpoint()
+    months = items.select("publisher_id", "release_month").distinct()
+    months = months.withColumn("next_month", F.lead("release_month").over(Window.partitionBy("publisher_id").orderBy("release_month")))
+    texts = items.where("hcpcs_code IS NOT NULL AND full_description IS NOT NULL").groupBy("publisher_id", "release_month", "hcpcs_code")
+    texts = texts.agg(F.count(F.lit(1)).alias("texts"), F.min("full_description").alias("text")).where("texts = 1").drop("texts")
+    before = texts.join(months.where("next_month IS NOT NULL"), ["publisher_id", "release_month"])
+    before = before.select("publisher_id", F.col("next_month").alias("release_month"), "hcpcs_code", F.col("text").alias("old_text"))
+    pairs = texts.join(before, ["publisher_id", "release_month", "hcpcs_code"]).where("text != old_text")
+    found = pairs.select("publisher_id", "release_month", "hcpcs_code", word_changes(F.col("old_text"), F.col("text")).alias("changes"))
+    found = found.select("publisher_id", "release_month", "hcpcs_code", "changes.*").checkpoint()
+    return found.where("removed_words + added_words > 0")
+
+
 def quarterly_list_by_letter_layout(spark: SparkSession, root: str) -> DataFrame:
     """The quarterly list from archived workbooks: the i-th selected column of a sheet supplies the i-th list column.
 
