@@ -28,7 +28,11 @@ def word_shingles(text: Column, size: int = 3) -> Column:
     return F.when(n >= size, F.array_distinct(shingles)).otherwise(F.array().cast("array<string>"))
 
 
-def shingle_rows(docs: DataFrame, text: str, size: int = 3) -> DataFrame:
+#: Words of a shingle.
+SHINGLE = 3
+
+
+def shingle_rows(docs: DataFrame, text: str, size: int = SHINGLE) -> DataFrame:
     """Add ``_shingles``: the distinct word runs of ``text``, built by Spark ML's JVM tokenizer and n-grams.
 
     Same result as :func:`word_shingles`, without per-row lambda evaluation.
@@ -53,8 +57,23 @@ def similar_pairs(
 ) -> DataFrame:
     """Pairs of ``key`` values (a < b) within ``group`` whose texts have Jaccard >= ``threshold``.
 
-    Returns ``group``, ``key_a``, ``key_b`` and the exact ``similarity``.
+    Returns ``group``, ``key_a``, ``key_b`` and the exact ``similarity``. Each distinct
+    text is compared once, under its smallest key, however many keys have it; keys
+    take their texts' places in the pairs at the end.
     """
+    words = F.array_remove(F.split(text, r"[^\p{L}]+"), "")
+    members = docs.where(F.size(words) >= SHINGLE).select(*group, key, text).distinct().withColumn("_text", F.md5(text))
+    texts = members.groupBy(*group, "_text").agg(F.min(key).alias("_first"), F.first(text).alias(text)).checkpoint()
+    found = distinct_pairs(texts.select(*group, F.col("_first").alias(key), text), group, key, text, threshold, bands, rows_per_band)
+    owners = members.join(texts.select(*group, "_text", "_first"), [*group, "_text"]).select(*group, key, "_first").checkpoint()
+    a, b = (owners.select(*group, F.col(key).alias(f"_{side}"), F.col("_first").alias(f"key_{side}")) for side in "ab")
+    across = found.join(a, [*group, "key_a"]).join(b, [*group, "key_b"]).select(*group, "_a", "_b", "similarity")
+    within = a.join(b.withColumnRenamed("key_b", "key_a"), [*group, "key_a"]).where("_a < _b").select(*group, "_a", "_b", F.lit(1.0).alias("similarity"))
+    return across.unionByName(within).select(*group, F.least("_a", "_b").alias("key_a"), F.greatest("_a", "_b").alias("key_b"), "similarity")
+
+
+def distinct_pairs(docs: DataFrame, group: list[str], key: str, text: str, threshold: float, bands: int, rows_per_band: int) -> DataFrame:
+    """:func:`similar_pairs` for keys with different texts."""
     shingles = (
         shingle_rows(docs.where(F.col(text).isNotNull()), text)
         .select(*group, key, F.explode("_shingles").alias("shingle"))

@@ -36,3 +36,13 @@ def test_pairs_match_brute_force(spark):
                 want[(a, b)] = j
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_codes_with_one_text_are_compared_once(spark):
+    """Each of 30 codes pairs with every other, and with the codes of the text that is nearly the same."""
+    near = TEXTS["A1"] + " and pad"
+    rows = [(1, f"A{i:03d}", TEXTS["A1"]) for i in range(30)] + [(1, "B1", near), (1, "A0005", near), (1, "Z1", "a b"), (1, "Z2", "a b"), (1, "Z3", None)]
+    found = similar_pairs(spark.createDataFrame(rows, "p int, code string, text string"), ["p"], "code", "text", 0.7).collect()
+    keys = sorted(code for _, code, text in rows if text and len(text) > 3)
+    assert sorted((r["key_a"], r["key_b"]) for r in found) == list(itertools.combinations(keys, 2))
+    assert sum(r["similarity"] == 1 for r in found) == 30 * 29 // 2 + 1
