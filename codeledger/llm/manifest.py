@@ -85,6 +85,7 @@ def grow(rows: DataFrame, order: list[str]) -> Trees:
     Leaves ascend by ``order``, nulls first, and by their hashes where that is equal,
     so ties and repeated rows always give the same trees. Without rows there are no trees.
     """
+    rows = stored(rows, "manifest_rows")  # so that each row is hashed once, though its order is sampled first
     placed = numbered(rows, [F.col("tree"), *map(F.col, order), F.col("digest")], "manifest_order").withColumn("part", F.shiftright("at", 33))
     # A tree's rows are in one written partition or in several in a row; each starts after those before it.
     parts = placed.groupBy("tree", "part").agg(F.min("at").alias("start"), F.count(F.lit(1)).alias("rows"))
