@@ -21,23 +21,6 @@ from codeledger.sources.sheets import QUARTERLY, accepted_releases
 from codeledger.sources.tables import CodeListTables
 
 
-def set_fingerprint(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """An order-independent fingerprint of each key's set of distinct value rows.
-
-    The row count and two independent 64-bit hashes summed exactly identify the
-    set except with vanishing probability; the sums aggregate partially.
-    """
-    text = F.to_json(F.struct(*[F.col(c) for c in values]))
-    h1 = F.xxhash64(text).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("second"), text).cast("decimal(38,0)")
-    return (
-        rows.select(*keys, *values)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")).alias("fingerprint"))
-    )
-
-
 def with_month(rows: DataFrame, releases: DataFrame) -> DataFrame:
     """List rows with their release's ``release_month``."""
     return rows.join(releases.select("release_id", "release_month"), "release_id")
@@ -51,38 +34,31 @@ def monthly_list(tables: CodeListTables) -> DataFrame:
 def release_diff(spark: SparkSession, root: str) -> DataFrame:
     """Codes each month adds, drops or rewords against the publisher's previous month with rows.
 
-    Each code is reduced to one row per month with a fingerprint of its set of
-    short descriptions; the previous month's rows are shifted onto the month
-    that follows them and the two sides are joined on the code.
+    The list is reduced once to a row for each code and month, with a fingerprint
+    of the code's short descriptions. A code is added where its own month before isn't
+    the publisher's, and removed where its own next month isn't.
     """
     tables = CodeListTables(spark, root)
-    rows = monthly_list(tables).where(F.col("hcpcs_code").isNotNull())
-    months = rows.select("publisher_id", "release_month").distinct()
+    code, text = ["publisher_id", "hcpcs_code"], F.col("short_description")
+    rows = monthly_list(tables).where(F.col("hcpcs_code").isNotNull()).select(*code, "release_month", text).distinct()
+    hashes = [F.when(text.isNotNull(), F.xxhash64(F.lit(salt), text)).cast("decimal(38,0)") for salt in ("first", "second")]
+    prints = F.struct(F.count(text).alias("n"), *[F.coalesce(F.sum(h), F.lit(0)).alias(f"h{i}") for i, h in enumerate(hashes)])
+    listed = rows.groupBy(*code, "release_month").agg(prints.alias("texts")).checkpoint()
     order = Window.partitionBy("publisher_id").orderBy("release_month")
-    steps = months.select(
-        "publisher_id", "release_month", F.lag("release_month").over(order).alias("prev_month")
-    ).where(F.col("prev_month").isNotNull())
-    key = ["publisher_id", "release_month", "hcpcs_code"]
-    codes = rows.select(*key).distinct()
-    descs = set_fingerprint(rows.where(F.col("short_description").isNotNull()), key, ["short_description"])
-    per_month = codes.join(descs, key, "left")
-    cur = per_month.join(steps, ["publisher_id", "release_month"]).select(
-        "publisher_id", "release_month", "prev_month", "hcpcs_code",
-        F.col("fingerprint").alias("fp_cur"), F.lit(True).alias("_in_cur"),
-    )
-    prev = per_month.withColumnRenamed("release_month", "prev_month").join(steps, ["publisher_id", "prev_month"]).select(
-        "publisher_id", "release_month", "prev_month", "hcpcs_code",
-        F.col("fingerprint").alias("fp_prev"), F.lit(True).alias("_in_prev"),
-    )
-    both = cur.join(prev, ["publisher_id", "release_month", "prev_month", "hcpcs_code"], "full_outer")
-    kind = (
-        F.when(F.col("_in_prev").isNull(), F.lit("added"))
-        .when(F.col("_in_cur").isNull(), F.lit("removed"))
-        .when(~F.col("fp_cur").eqNullSafe(F.col("fp_prev")), F.lit("changed"))
+    months = listed.select("publisher_id", "release_month").distinct()
+    months = months.withColumns({"before": F.lag("release_month").over(order), "after": F.lead("release_month").over(order)})
+    own = Window.partitionBy(*code).orderBy("release_month")
+    listed = listed.withColumns({"own_before": F.lag("release_month").over(own), "own_after": F.lead("release_month").over(own), "old_texts": F.lag("texts").over(own)})
+    listed = listed.join(months, ["publisher_id", "release_month"])
+    stayed = F.col("own_before").eqNullSafe(F.col("before"))
+    here = F.when(~stayed, "added").when(F.col("texts") != F.col("old_texts"), "changed")
+    gone = F.when(F.col("after").isNotNull() & ~F.col("own_after").eqNullSafe(F.col("after")), "removed")
+    changes = F.array(
+        F.struct(F.col("release_month").alias("release_month"), F.col("before").alias("prev_month"), F.when(F.col("before").isNotNull(), here).alias("change_kind")),
+        F.struct(F.col("after").alias("release_month"), F.col("release_month").alias("prev_month"), gone.alias("change_kind")),
     )
-    return both.select(
-        "publisher_id", "release_month", "prev_month", "hcpcs_code", kind.alias("change_kind")
-    ).where(F.col("change_kind").isNotNull())
+    found = listed.select(*code, F.inline(changes)).where("change_kind IS NOT NULL")
+    return found.select("publisher_id", "release_month", "prev_month", "hcpcs_code", "change_kind")
 
 
 def code_lifecycle(spark: SparkSession, root: str) -> DataFrame:

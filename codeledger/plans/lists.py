@@ -26,7 +26,6 @@ from codeledger.schemas import (
     ASC_LIST_COLUMNS,
     ASC_LIST_SCHEMA,
     QUARTERLY_DATE_COLUMNS,
-    QUARTERLY_LIST_COLUMNS,
     QUARTERLY_LIST_SCHEMA,
     QUARTERLY_SHEET_NAMES,
 )
@@ -136,11 +135,3 @@ def build_asc_list(tables: CodeListTables) -> DataFrame:
         .select(*ASC_LIST_SCHEMA.fieldNames())
         .distinct()
     )
-
-
-def asc_list_columns() -> list[str]:
-    return ASC_LIST_SCHEMA.fieldNames()
-
-
-def quarterly_list_columns() -> list[str]:
-    return ["release_id", "publisher_id", *QUARTERLY_LIST_COLUMNS]

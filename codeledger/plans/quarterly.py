@@ -241,7 +241,3 @@ def quarantine_bad_quarterly_rows(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "quarantine")
     path = sinks.publish(bad, base)
     return spark.read.parquet(path)
-
-
-def recoded_group(df: DataFrame) -> DataFrame:
-    return df.withColumn("hcpcs_group", recode_flag(F.col("asc_grp")))
