@@ -18,6 +18,7 @@ TABLES = [
     "code_dim_main",
     "code_dim_mirror",
     "load_runs",
+    "lineitem",
 ]
 
 
