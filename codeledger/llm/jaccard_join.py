@@ -256,25 +256,25 @@ def components(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str
     texts = text_rows(docs, id_col, text_col).withColumn("node", row_key("id", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
+        hashes, seen = word_hashes(), set()
         for part in slices(batches):
             found = [shingles(text, n, hashes) for text in part.column(1).to_pylist()]
-            keys = [pa.array([int(_mixed(s, k).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in found], pa.int64()) for k in (20, 30)]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array([len(s) for s in found], pa.int64()), *keys], ["id", "node", "n", "key1", "key2"])
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
-        for part in slices(batches):
-            found = [marks(shingles(text, n, hashes), percent) for text in part.column(1).to_pylist()]
-            nodes = np.repeat(part.column(2).to_numpy(), [len(m) for m in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(nodes)], ["mark", "id"])
-
-    sets = stored(texts.mapInArrow(describe, "id long, node long, n long, key1 long, key2 long"), "shingle_sets")
-    distinct = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("node").alias("rep"), F.min("id").alias("name")), "distinct_sets")
+            keys = [[int(_mixed(s, k).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in found] for k in (20, 30)]
+            marked = []  # only the first row of each set that a task meets
+            for tokens, key in zip(found, zip(*keys, strict=True), strict=True):
+                marked.append(None if key in seen or not len(tokens) else marks(tokens, percent))
+                seen.add(key)
+            columns = [pa.array([len(s) for s in found], pa.int64()), *(pa.array(k, pa.int64()) for k in keys), pa.array([m is not None for m in marked]), pa.array(marked, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *columns], ["id", "node", "n", "key1", "key2", "first", "marks"])
+
+    sets = stored(texts.mapInArrow(describe, "id long, node long, n long, key1 long, key2 long, first boolean, marks array<long>"), "shingle_sets")
+    rep = F.min(F.when(F.col("first"), F.col("node"))).alias("rep")
+    distinct = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(rep, F.min("id").alias("name")), "distinct_sets")
 
     # Families: sets joined through marks, each mark's members by its first one.
-    marked = texts.mapInArrow(mark, "mark long, id long").repartition("mark").sortWithinPartitions("mark")
-    shared = stored(marked.mapInArrow(repeated, "mark long, id long").join(distinct.select("rep"), F.col("id") == F.col("rep"), "left_semi"), "shared_marks")
+    marked = sets.where("first").join(small_side(distinct.select("rep")), F.col("node") == F.col("rep"), "left_semi")
+    marked = marked.select(F.explode("marks").alias("mark"), F.col("node").alias("id")).repartition("mark").sortWithinPartitions("mark")
+    shared = stored(marked.mapInArrow(repeated, "mark long, id long"), "shared_marks")
     leaders = shared.groupBy("mark").agg(F.min("id").alias("leader"))
     near = shared.join(leaders, "mark").where("id > leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
     families = connected_components(near, []).withColumnsRenamed({"node": "rep", "label": "family"})
