@@ -46,6 +46,12 @@ def _mixed(x: np.ndarray, turn: int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """The distinct values of a new array in ascending order; a plain sort is faster here than ``np.unique``."""
+    x.sort()
+    return x[np.concatenate([[True], x[1:] != x[:-1]])]
+
+
 def word_hashes() -> Memo:
     return Memo(xxhash.xxh3_64_intdigest, limit=1_000_000)
 
@@ -63,7 +69,7 @@ def shingles(text: str, n: int, hashes: Memo) -> np.ndarray:
     total = np.full(len(h) - n + 1, n, np.uint64)
     for i in range(n):
         total += h[i : len(h) - n + 1 + i] * _ODD[i + 8]
-    return np.unique(_mixed(total, 0))
+    return _distinct(_mixed(total, 0))
 
 
 def _class(size: int, growth: float) -> int:
@@ -123,7 +129,8 @@ def marks(tokens: np.ndarray, percent: int) -> np.ndarray:
             counted = int(counts.sum())
             if counted <= differ:
                 dealt = np.sort(_mixed(dealt, 40))
-    return np.unique(np.concatenate(found)).view(np.int64)
+    found = np.concatenate(found)
+    return (_distinct(found) if len(found) else found).view(np.int64)
 
 
 def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
