@@ -323,10 +323,11 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
     """
     found = stored(components(docs, n, percent, id_col, text_col), "components").where("id IS NOT NULL")
     first = found.groupBy("label").agg(F.min(F.struct("id", "node")).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    key = free_name(docs, "node")
-    copies = found.join(first, "label").where("node != first.node").select(F.col("node").alias(key)).distinct()
-    repeated_rows = found.groupBy(F.col("node").alias(key)).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
-    by_key = row_key(id_col, text_col) == F.col(key)
-    rest = docs.join(small_side(copies), by_key, "left_anti")
+    key, own = free_name(docs, "node"), free_name(docs, "own_id")
+    row = [F.col("node").alias(key), F.col("id").alias(own)]  # the id too, as two of very many hashes can be equal
+    copies = found.join(first, "label").where("node != first.node OR id != first.id").select(row).distinct()
+    repeated_rows = found.groupBy(row).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
+    same = (row_key(id_col, text_col) == F.col(key)) & (F.col(f"`{id_col}`") == F.col(own))
+    rest = docs.join(small_side(copies), same, "left_anti")
     twice = small_side(repeated_rows)
-    return rest.join(twice, by_key, "left_anti").unionByName(rest.join(twice, by_key, "left_semi").dropDuplicates([id_col, text_col]))
+    return rest.join(twice, same, "left_anti").unionByName(rest.join(twice, same, "left_semi").dropDuplicates([id_col, text_col]))

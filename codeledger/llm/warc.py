@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from codeledger.llm.texts import slices
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Records of an archive file, three for each page.
-FILE_RECORDS = 30_000
+#: Bytes of records, before compression, after which an archive file ends. Readers take a whole file at once.
+FILE_BYTES = 128 << 20
 
 RECORD_FIELDS = (
     "record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, page_id string, "
@@ -66,12 +66,13 @@ def capture_records(page_id: str | None, url: str | None, payload: bytes, origin
     return [asked, first, told]
 
 
-def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", file_records: int = FILE_RECORDS) -> str:
+def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", file_bytes: int = FILE_BYTES) -> str:
     """Write every page to gzipped WARC files in the new folder ``path``; a null payload is an empty one.
 
     Of pages with equal payloads, that with the largest id has the response and the
     others revisit it. Pages without an id revisit too, unless no page with that
-    payload has one; then all of them have responses.
+    payload has one; then all of them have responses. A file ends once it has
+    ``file_bytes`` of records, and never inside a capture.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("sha", F.sha1("payload"))
@@ -81,12 +82,18 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 64):
-            made = [r for row in batch.to_pylist() for r in capture_records(row["page_id"], row["url"], row["payload"], row["original"], date)]
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
-
-    records = rows.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-    records.write.option("compression", "gzip").option("maxRecordsPerFile", file_records).text(path)
+        size = 0
+        for batch in slices(batches, 8):
+            made, archive = [], []
+            for row in batch.to_pylist():
+                own = capture_records(row["page_id"], row["url"], row["payload"], row["original"], date)
+                made += own
+                archive += [size // file_bytes] * len(own)
+                size += sum(map(len, own))
+            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary()), pa.array(archive, pa.int64())], ["record", "archive"])
+
+    records = rows.mapInArrow(run, "record binary, archive long").select(F.col("record").cast("string"), "archive")
+    records.write.option("compression", "gzip").partitionBy("archive").text(path)
     return path
 
 

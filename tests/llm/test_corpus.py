@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 import string
 
@@ -100,6 +101,34 @@ def test_contamination_equals_brute_force(spark, docs, texts, no_docs):
     assert decontamination.contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_hit_words_equal_a_search_for_every_window(spark):
+    """Few different words, so that windows overlap, repeat and end at the edges of texts."""
+    rng = random.Random(11)
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+
+    def some(least, most):
+        return "".join(rng.choice(["Ab", "ab", "é", "7"]) + rng.choice([" ", ", ", "\n"]) for _ in range(rng.randint(least, most)))
+
+    items = {f"i{k}": some(0, 14) for k in range(25)} | {"none": None}
+    texts = {k: some(0, 90) for k in range(120)} | {120: None, 121: items["i3"]}
+    want = {}
+    for doc, text in texts.items():
+        w, hit, found = words(text), set(), set()
+        for item, passage in items.items():
+            p = words(passage)
+            size = min(10, len(p))
+            windows = [p[i : i + size] for i in range(len(p) - size + 1)] if p else []
+            at = [i for i in range(len(w) - size + 1) if w[i : i + size] in windows]
+            hit |= {i + j for i in at for j in range(size)}
+            found |= {item} if at else set()
+        want[doc] = (len(w), len(hit), sorted(found))
+    got = decontamination.contamination(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id string, text string"))
+    assert {r.doc_id: (r.n_words, r.n_hit, sorted(r.item_ids)) for r in got.collect()} == want
+    assert 10 < sum(n > 0 for _, n, _ in want.values())
+
+
 def test_shards_are_even_and_stay_put(spark, docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_table(names, 4099), sharding.fill_table(names[:-1], 4099)
@@ -135,7 +164,7 @@ def test_rows_of_one_key_are_spread_over_files(spark):
 
 def test_archives_hold_every_page(spark):
     pages = [(1, "http://a.example/1 2", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://a.example/3", None), (4, "u", ""), (5, "u\r\nx: y", "a\r\n\r\nWARC/1.1\r\n\r\nb" * 3000), (None, "u", "<p>é</p>"), (5, "u\r\nx: y", "a\r\n\r\nWARC/1.1\r\n\r\nb" * 3000)]
-    path = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), run_dir(spark, "test_warc"), file_records=4)
+    path = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), run_dir(spark, "test_warc"))
     rows = warc.captures(warc.read_records(spark, path)).select("response.*", F.col("metadata.page_id").alias("page")).collect()
     html = {i: (h or "").encode() for i, _, h in pages}
     assert len(rows) == len(pages)
@@ -145,6 +174,33 @@ def test_archives_hold_every_page(spark):
         assert r.record_type == ("response" if r.page in ("2", "4", "5") else "revisit") and (r.record_type == "revisit" or (r.payload_intact and bytes(r.payload) == own))
 
 
+def test_revisits_refer_to_the_largest_page_with_their_payload(spark):
+    rng = random.Random(4)
+    pages = [(i, f"u{i}", rng.choice([None, "", "<p>a</p>", "<p>b</p>", f"<p>{i}</p>"])) for i in rng.sample(range(1000), 120)]
+    folder = run_dir(spark, "test_pages")
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    holder = {h or "": max(i for i, _, other in pages if (other or "") == (h or "")) for _, _, h in pages}
+    want = {i: None if holder[h or ""] == i else holder[h or ""] for i, _, h in pages}
+    rows = queries.archived_pages(spark, folder).collect()
+    assert {r.page_id: r.refers_to for r in rows} == want and len(rows) == len(pages)
+    assert all((r.record_type == "revisit") == (r.refers_to is not None) and r.payload_intact for r in rows)
+
+
+def test_archives_end_by_their_bytes(spark):
+    """Large pages fill several files, none of which is cut inside a capture or much over its size."""
+    pages = spark.range(60).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat("id", F.repeat(F.lit("<br>"), 25_000)).alias("html"))
+    path = warc.write_archives(pages.coalesce(1), run_dir(spark, "test_large_pages"), file_bytes=1_000_000)
+    files = [b"".join(warc.unzipped(bytes(r.content))) for r in spark.read.format("binaryFile").load(path).select("content").collect()]
+    assert len(files) > 4 and max(map(len, files)) < 1_200_000
+    assert all(sum(1 for _ in warc.parse_records(iter([f]))) % 3 == 0 for f in files)
+    assert warc.captures(warc.read_records(spark, path, with_payload=False)).where("response.payload_intact AND metadata IS NOT NULL").count() == 60
+
+
+def test_no_pages_make_no_captures(spark):
+    path = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), run_dir(spark, "test_no_pages"))
+    assert queries.recorded_pages(spark, path).count() == 0
+
+
 def test_a_damaged_payload_is_reported(spark, tmp_path):
     """The damage is made up here: a word of one stored page is changed, which another page revisits."""
     pages = spark.createDataFrame([(1, "u", "good words"), (2, "v", "good words"), (3, "w", "other")], "page_id long, url string, html string")
@@ -161,6 +217,29 @@ def test_rules_measure_and_keep(docs, no_docs):
     assert quality_rules.good_documents(no_docs).count() == 0
 
 
+def test_measures_equal_plain_counting():
+    rng = random.Random(6)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "b", "É", "#", "|"]) + rng.choice([" ", "", "\n", "\t ", "\n\n", "\x1c"]) for _ in range(rng.randint(0, 80)))
+        w = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(w[i : i + 8]) for i in range(len(w) - 7)]
+        twice = {i + j for i, x in enumerate(windows) if windows.count(x) > 1 for j in range(8)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want = (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), sum(x in lines[:i] for i, x in enumerate(lines)), len(twice))
+        assert quality_rules.measure(text)[:5] == want
+
+
+def test_votes_reject_shouting_that_no_single_rule_rejects(spark):
+    """Shouted lines are made up here; none of them fails the base rules."""
+    good = [(i, "\n".join(prose(1000 * i + j, 12) + "." for j in range(12))) for i in range(160)]
+    bad = [(1000 + i, "\n".join("BUY # NOW " + prose(7000 + 50 * i + j, 5).upper() + " $ $ !!!" for j in range(9))) for i in range(40)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string")
+    measured = docs.select("doc_id", quality_rules.measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    verdicts = {r.doc_id: r for r in quality_rules.judge(measured, quality_rules.posteriors(measured)).collect()}
+    assert all(verdicts[i].kept for i, _ in good)
+    assert not any(r.kept or r.base_failed for i, r in verdicts.items() if i >= 1000)
+
+
 def test_marginals_equal_enumeration():
     x, first = np.random.default_rng(3).normal(size=(7, 2)), np.array([1, 0, 0, 0, 1, 0, 0], bool)
     chain = Chain(np.array([1.0, -2.0]), np.array([[0.5, -1.0], [-0.3, 0.8]]))
