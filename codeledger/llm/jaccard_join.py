@@ -5,7 +5,7 @@ more parts than a similar set can differ in, so two similar sets have a part in
 common, always. Sets that equal parts lead to form families, whose members are compared
 exactly. A large family is first compared in blocks, each with the same few members of
 the family beside it; what that joins needs no more comparing. Of the rest, a set goes
-only to blocks where a set that isn't joined to it has a part in common.
+only to blocks where a set that isn't joined to it has one of its rarest n-grams too.
 
 Within a task, sets are dealt into small groups and each group's union of n-grams is
 kept: a group is only opened for a set if it holds enough of the set's n-grams.
@@ -201,15 +201,42 @@ def block_tasks(families: DataFrame) -> DataFrame:
     return placed.select("rep", "family", "split", task.alias("task"))
 
 
-def open_tasks(sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """``rep, family, split, task``: the tasks that compare sets with a mark in common that aren't joined yet.
+def unsettled(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """``mark, rep, n, family, label`` of the marks that sets of different labels have in common.
 
-    ``sets`` has ``rep, n, family, label``, where joined sets have equal labels, and
-    ``shared`` the marks. Sets of a label are kept together, in blocks if they are many.
+    ``sets`` has ``rep, n, family, label``, where joined sets have equal labels, and ``shared`` has ``mark, id``.
     """
     known = shared.join(sets, F.col("id") == F.col("rep")).select("mark", "rep", "n", "family", "label")
-    unsettled = known.groupBy("mark").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("mark")
-    known = stored(known.join(unsettled, "mark"), "open_marks")
+    differ = known.groupBy("mark").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("mark")
+    return stored(known.join(differ, "mark"), "open_marks")
+
+
+def rarest(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """``mark, id``: the rarest n-grams of each set, so many that a similar set has one of them among its own rarest.
+
+    Passages that very many unlike sets have in common come last in that order, so they lead to no comparison.
+    """
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = word_hashes()
+        for part in slices(batches):
+            found = pa.array([shingles(text, n, hashes).view(np.int64) for text in part.column(1).to_pylist()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column(0), found], ["id", "tokens"])
+
+    own = texts.join(small_side(sets.select("rep")), F.col("node") == F.col("rep"), "left_semi").select(F.col("node").alias("id"), "text")
+    held = stored(own.mapInArrow(tokens, "id long, tokens array<long>"), "open_tokens").select("id", F.explode("tokens").alias("mark"))
+    # N-grams of few sets count as equally rare: any order will do that is the same for all sets.
+    common = small_side(stored(held.groupBy("mark").agg(F.count(F.lit(1)).alias("sets")).where("sets > 8"), "common_ngrams"))
+    ranked = held.join(common, "mark", "left").groupBy("id").agg(F.sort_array(F.collect_set(F.struct(F.coalesce("sets", F.lit(0)).alias("sets"), "mark"))).alias("ranked"))
+    size = F.size("ranked")
+    return ranked.select("id", F.explode(F.slice("ranked", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)).alias("r")).select("r.mark", "id")
+
+
+def open_tasks(known: DataFrame) -> DataFrame:
+    """``rep, family, split, task``: the tasks that compare sets with an unsettled mark in common.
+
+    Sets of a label are kept together, in blocks if they are many.
+    """
     members = known.select("rep", "n", "label").distinct()
     packs = int(members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // BLOCK) + 1
     # Only labels of more than one block are joined: they are few, and no task gets all marks of a label.
@@ -292,7 +319,8 @@ def components(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str
     split = links.where("split").drop("split")
     if split.limit(1).count():
         joined = connected_components(split, []).withColumnRenamed("node", "rep")
-        rest = compared(texts, open_tasks(families.join(joined, "rep"), shared), n, percent)
+        open_sets = stored(unsettled(families.join(joined, "rep"), shared).select("rep", "n", "family", "label").distinct(), "open_sets")
+        rest = compared(texts, open_tasks(unsettled(open_sets, rarest(texts, open_sets, n, percent))), n, percent)
         labels = labels.unionByName(connected_components(split.unionByName(rest.drop("split")), []).withColumnRenamed("node", "rep"))
     labels = stored(distinct.join(labels.groupBy("rep").agg(F.min("label").alias("label")), "rep"), "labels")
     names = labels.groupBy("label").agg(F.min("name").alias("component"))

@@ -52,6 +52,17 @@ def test_blocks_of_a_large_family_give_the_same_links(spark, monkeypatch):
     assert len(set(whole.values())) < len(whole)
 
 
+def test_a_common_passage_leads_to_no_comparison(spark):
+    """Unlike texts around one long passage share none of their rarest n-grams; a near copy among them does."""
+    passage = prose(8, 80)
+    rows = [(i, f"{prose(100 + i, 50)} own{i} {passage}") for i in range(30)]
+    rows.append((30, rows[7][1] + " end"))
+    texts = spark.createDataFrame(rows, "node long, text string")
+    sets = texts.select(F.col("node").alias("rep"), F.lit(130).alias("n"), F.lit(0).alias("family"), F.col("node").alias("label"))
+    known = jaccard_join.unsettled(sets, jaccard_join.rarest(texts.unionByName(texts.limit(5)), sets, 5, 80))
+    assert {r.rep for r in known.collect()} == {7, 30}
+
+
 def test_sets_just_at_the_threshold_share_a_mark():
     """Two sets of 9 and 10 runs, for many words, and longer ones that lose as much as they may."""
     hashes, rng = jaccard_join.word_hashes(), np.random.default_rng(1)
