@@ -145,7 +145,7 @@ def asc_status_history(spark: SparkSession, root: str) -> DataFrame:
 def codes_as_of(spark: SparkSession, root: str, as_of: dt.date = dt.date(2022, 3, 15)) -> DataFrame:
     """Each publisher's code list as it stood on ``as_of``: its latest published release by then."""
     tables = CodeListTables(spark, root)
-    q = lists.build_quarterly_list(tables)
+    q = lists.listed_rows(tables)
     rel = accepted_releases(tables, QUARTERLY).where(F.col("published_on") <= run_date(as_of))
     latest = rel.groupBy("publisher_id").agg(F.max("published_on").alias("published_on"))
     chosen = rel.join(latest, ["publisher_id", "published_on"]).select("release_id", "release_month")
@@ -167,7 +167,7 @@ def asc_codes_missing_from_list(spark: SparkSession, root: str) -> DataFrame:
     """
     tables = CodeListTables(spark, root)
     releases = tables.list_releases.select("release_id", "publisher_id", "release_month")
-    q = lists.build_quarterly_list(tables)
+    q = lists.listed_rows(tables)
     a = lists.build_asc_list(tables)
     q_months = q.select("release_id").distinct().join(releases, "release_id").select(
         "publisher_id", "release_month"
@@ -232,7 +232,7 @@ def release_column_drift(spark: SparkSession, root: str) -> DataFrame:
 def orphan_codes(spark: SparkSession, root: str) -> DataFrame:
     """Published codes, per publisher and source list, that the descriptor lookup does not know."""
     tables = CodeListTables(spark, root)
-    q = lists.build_quarterly_list(tables).select("publisher_id", "hcpcs_code", F.lit("quarterly").alias("source"))
+    q = lists.listed_rows(tables).select("publisher_id", "hcpcs_code", F.lit("quarterly").alias("source"))
     a = lists.build_asc_list(tables).select("publisher_id", "hcpcs_code", F.lit("asc").alias("source"))
     codes = q.unionByName(a).where(F.col("hcpcs_code").isNotNull()).distinct()
     known = tables.hcpcs_codes.select(F.col("hcpc").alias("hcpcs_code"))
