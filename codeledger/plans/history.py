@@ -27,8 +27,8 @@ def with_month(rows: DataFrame, releases: DataFrame) -> DataFrame:
 
 
 def monthly_list(tables: CodeListTables) -> DataFrame:
-    """Quarterly list rows with the month of their release."""
-    return with_month(lists.build_quarterly_list(tables), tables.list_releases)
+    """Quarterly list rows with the month of their release, some of them several times."""
+    return with_month(lists.listed_rows(tables), tables.list_releases)
 
 
 def release_diff(spark: SparkSession, root: str) -> DataFrame:
