@@ -199,34 +199,42 @@ def asc_codes_missing_from_list(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def told_apart(c: Column) -> Column:
+    """A text of less than 32 characters as it is, a longer one as its MD5 digest, which has 32; null for a null."""
+    return F.when(F.char_length(c) < 32, c).otherwise(F.md5(c))
+
+
 def release_column_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each list column's values moved from a publisher's month to its next one: 0 for equal shares, 1 for no value in common.
 
     Columns are named by position, so one that suddenly holds other values has
     probably been shifted. Each month's value counts are made once and then counted
-    for the month itself and, with a minus, for the next one.
+    for the month itself and, with a minus, for the next one. Only whether values are
+    equal matters, so long ones are shuffled as digests.
     """
-    rows = lists.build_quarterly_list(CodeListTables(spark, root)).join(CodeListTables(spark, root).list_releases.select("release_id", "release_month"), "release_id")
     key = ["publisher_id", "release_month"]
-    rows = rows.select(*key, *QUARTERLY_SHEET_NAMES).distinct()
-    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in QUARTERLY_SHEET_NAMES])
+    rows = monthly_list(CodeListTables(spark, root)).select(*key, *[told_apart(F.col(name).cast("string")).alias(name) for name in QUARTERLY_SHEET_NAMES]).distinct()
+    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias("value")) for name in QUARTERLY_SHEET_NAMES])
     counts = rows.select(*key, F.inline(pairs)).groupBy(*key, "column_name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     months = counts.where(F.col("column_name") == QUARTERLY_SHEET_NAMES[0]).groupBy(*key).agg(F.sum("n").alias("rows"))
     order = Window.partitionBy("publisher_id").orderBy("release_month")
-    months = months.withColumns({"prev_month": F.lag("release_month").over(order), "next_month": F.lead("release_month").over(order)})
-    shares = counts.join(months, key).withColumn("share", F.col("n") / F.col("rows"))
-    sides = F.array(F.struct(F.col("release_month").alias("month"), F.col("share").alias("later"), F.lit(0.0).alias("earlier")), F.struct(F.col("next_month").alias("month"), F.lit(0.0).alias("later"), F.col("share").alias("earlier")))
-    sides = shares.select("publisher_id", "column_name", "value", F.inline(sides)).where("month IS NOT NULL")
+    around = {f"{side}_{name}": step(column).over(order) for side, step in (("prev", F.lag), ("next", F.lead)) for name, column in (("month", "release_month"), ("rows", "rows"))}
+    months = months.withColumns(around)
+    # Counts are multiplied by the other month's rows, which makes shares of them that whole numbers can hold.
+    zero, n = F.lit(0).cast("long"), F.col("n")
+    later = F.struct(F.when(F.col("prev_month").isNotNull(), F.col("release_month")).alias("month"), (n * F.col("prev_rows")).alias("later"), zero.alias("earlier"))
+    earlier = F.struct(F.col("next_month").alias("month"), zero.alias("later"), (n * F.col("next_rows")).alias("earlier"))
+    held = counts.join(months, key).repartition("publisher_id", "column_name", "value")  # so that a value's months meet without a shuffle of both sides
+    sides = held.select("publisher_id", "column_name", "value", F.inline(F.array(later, earlier))).where("month IS NOT NULL")
     by_value = sides.groupBy("publisher_id", "month", "column_name", "value").agg(F.sum("later").alias("later"), F.sum("earlier").alias("earlier"))
 
-    def null_share(side: str) -> Column:
-        return F.round(F.sum(F.when(F.col("value").isNull(), F.col(side)).otherwise(0.0)), 6)
+    def nulls(side: str) -> Column:
+        return F.sum(F.when(F.col("value").isNull(), F.col(side)).otherwise(0)).alias(f"{side}_nulls")
 
-    found = by_value.groupBy("publisher_id", F.col("month").alias("release_month"), "column_name").agg(
-        F.round(F.sum(F.abs(F.col("later") - F.col("earlier"))) / 2, 6).alias("distance"), null_share("later").alias("null_share"), null_share("earlier").alias("prev_null_share")
-    )
-    previous = months.where("prev_month IS NOT NULL").select(*key, "prev_month")
-    return found.join(previous, key).select(*key, "column_name", "prev_month", "distance", "null_share", "prev_null_share")
+    found = by_value.groupBy("publisher_id", F.col("month").alias("release_month"), "column_name").agg(F.sum(F.abs(F.col("later") - F.col("earlier"))).alias("moved"), nulls("later"), nulls("earlier"))
+    whole = F.col("rows") * F.col("prev_rows")
+    shares = {"distance": F.col("moved") / (2 * whole), "null_share": F.col("later_nulls") / whole, "prev_null_share": F.col("earlier_nulls") / whole}
+    return found.join(months, key).select(*key, "column_name", "prev_month", *[F.round(share, 6).alias(name) for name, share in shares.items()])
 
 
 def orphan_codes(spark: SparkSession, root: str) -> DataFrame:
