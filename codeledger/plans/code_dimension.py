@@ -62,7 +62,7 @@ def code_versions(quarterly: DataFrame) -> DataFrame:
 def ranked_versions(tables: CodeListTables) -> DataFrame:
     """Every code version ranked within its publisher and code, newest year and action date first."""
     return rank_versions(
-        code_versions(lists.build_quarterly_list(tables)),
+        code_versions(lists.listed_rows(tables)),
         ["publisher_id", "hcpcs_code"],
         ["clndr_hcpcs_yr_num", "act_eff_dt"],
     )
@@ -94,7 +94,7 @@ def code_dimension_feed_of(
     Versions are distinct while they still carry the year and action date;
     dropping those afterwards keeps the repeats, one per version.
     """
-    q = effective_year_rows(lists.build_quarterly_list(tables), as_of, rollover_month)
+    q = effective_year_rows(lists.listed_rows(tables), as_of, rollover_month)
     return feed_columns(code_versions(q), as_of, user)
 
 
@@ -126,7 +126,7 @@ def code_dimension_latest_only(spark: SparkSession, root: str) -> DataFrame:
     stay. Keys that these still share are published beside the result.
     """
     tables = CodeListTables(spark, root)
-    versions = code_versions(effective_year_rows(lists.build_quarterly_list(tables), FEED_AS_OF, 8))
+    versions = code_versions(effective_year_rows(lists.listed_rows(tables), FEED_AS_OF, 8))
     age = F.struct(F.col("act_eff_dt").isNull().alias("open"), F.col("act_eff_dt").alias("date"))
     newest = versions.groupBy(F.col("publisher_id").alias("_publisher"), F.col("hcpcs_code").alias("_code")).agg(F.max(age).alias("_newest"))
     same_code = (F.col("publisher_id") == F.col("_publisher")) & F.col("hcpcs_code").eqNullSafe(F.col("_code"))
@@ -233,7 +233,7 @@ def backfilled_dimension(tables: CodeListTables, user: str | None = FEED_USER, r
     releases = accepted_releases(tables, QUARTERLY).select("release_id", "publisher_id", "published_on")
     year = effective_year(F.col("published_on"), rollover_month).cast("int").alias("run_year")
     runs = releases.groupBy("publisher_id", year).agg(F.collect_set("published_on").alias("runs"))  # a year's days at most
-    published = lists.build_quarterly_list(tables).join(releases.select("release_id", "published_on"), "release_id")
+    published = lists.listed_rows(tables).join(releases.select("release_id", "published_on"), "release_id")
     version = ["publisher_id", "hcpcs_code", "clndr_hcpcs_yr_num", "short_description", recode_flag(F.col("asc_grp")).alias("hcpcs_group"), "asc_dt", "term_dt", "add_dt", "act_eff_dt"]
     versions = published.groupBy(*version).agg(F.min("published_on").alias("first")).withColumn("run_year", F.col("clndr_hcpcs_yr_num").cast("int"))
     held = versions.join(runs, ["publisher_id", "run_year"]).withColumn("runs", F.filter("runs", lambda run: run >= F.col("first"))).where(F.size("runs") > 0)

@@ -60,7 +60,7 @@ def code_repair_suggestions(spark: SparkSession, root: str) -> DataFrame:
     descriptions share, then the smaller code. Codes with nothing near have nulls.
     """
     tables, key = CodeListTables(spark, root), ["publisher_id", "hcpcs_code"]
-    quarterly = lists.build_quarterly_list(tables).select(*key, F.col("long_description").alias("text"))
+    quarterly = lists.listed_rows(tables).select(*key, F.col("long_description").alias("text"))
     published = quarterly.unionByName(lists.build_asc_list(tables).select(*key, F.col("hcpcs_description").alias("text"))).where("hcpcs_code IS NOT NULL")
     lookup = tables.hcpcs_codes
     orphans = _code_words(published.join(lookup.select(F.col("hcpc").alias("hcpcs_code")), "hcpcs_code", "left_anti").distinct(), key, "text").checkpoint()

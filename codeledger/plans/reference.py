@@ -35,8 +35,8 @@ def current_releases(tables: CodeListTables, kind: str, as_of: dt.date) -> DataF
 
 
 def current_quarterly_list(tables: CodeListTables, as_of: dt.date = AS_OF) -> DataFrame:
-    """The rows of each publisher's current quarterly list."""
-    return lists.build_quarterly_list(tables).join(current_releases(tables, QUARTERLY, as_of), "release_id", "left_semi")
+    """The rows of each publisher's current quarterly list, some of them several times."""
+    return lists.listed_rows(tables).join(current_releases(tables, QUARTERLY, as_of), "release_id", "left_semi")
 
 
 def _texts(column: str) -> Column:
