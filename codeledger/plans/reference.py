@@ -113,7 +113,8 @@ def full_long_descriptions(spark: SparkSession, root: str) -> DataFrame:
         null_tokens_of(cell("C"), QUARTERLY).alias("kind"),
         null_tokens_of(cell("D"), QUARTERLY).alias("text"),
     )
-    rows = rows.where(F.col("kind").isin(FIRST_LINE, CONTINUATION)).distinct()
+    # Dealt by release once, for the distinct rows, the window and the grouping alike.
+    rows = rows.where(F.col("kind").isin(FIRST_LINE, CONTINUATION)).repartition("release_id").distinct()
     above = Window.partitionBy("release_id").orderBy("sheet_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.last(F.when(F.col("kind") == FIRST_LINE, F.struct("sheet_row", "hcpcs_code")), ignorenulls=True).over(above)
     rows = rows.withColumn("first", first).withColumn("joined", F.col("first").isNotNull() & F.col("first.hcpcs_code").eqNullSafe(F.col("hcpcs_code")))
