@@ -1,8 +1,7 @@
 """Near-duplicate texts by word-shingle Jaccard similarity, with MinHash banding.
 
 Texts are cut into sets of three consecutive words. Each set gets a MinHash
-signature (the minimum of several seeded hashes over its shingles, computed as
-plain aggregations), the signature is cut into bands, and texts sharing any
+signature (the minimum of several seeded hashes over its shingles), the signature is cut into bands, and texts sharing any
 band become candidate pairs. With ``rows_per_band`` rows and ``bands`` bands a
 pair of similarity ``s`` is found with probability ``1 - (1 - s**r)**b``;
 the defaults (5 rows, 20 bands) find pairs at 0.8 with probability above
@@ -73,52 +72,20 @@ def similar_pairs(
 
 
 def distinct_pairs(docs: DataFrame, group: list[str], key: str, text: str, threshold: float, bands: int, rows_per_band: int) -> DataFrame:
-    """:func:`similar_pairs` for keys with different texts."""
-    shingles = (
-        shingle_rows(docs.where(F.col(text).isNotNull()), text)
-        .select(*group, key, F.explode("_shingles").alias("shingle"))
-        .distinct()
-        .withColumn("_h", F.xxhash64("shingle"))
-    )
-    n_hashes = bands * rows_per_band
-    signature = shingles.groupBy(*group, key).agg(
-        *[F.min(F.xxhash64(F.lit(seed), F.col("_h"))).alias(f"m{seed}") for seed in range(n_hashes)]
-    )
-    band_keys = F.array(
-        *[
-            F.struct(
-                F.lit(b).alias("band"),
-                F.xxhash64(*[F.col(f"m{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("bucket"),
-            )
-            for b in range(bands)
-        ]
-    )
-    buckets = signature.select(*group, key, F.inline(band_keys))
-    left = buckets.select(*group, "band", "bucket", F.col(key).alias("key_a"))
-    right = buckets.select(*group, "band", "bucket", F.col(key).alias("key_b"))
-    candidates = (
-        left.join(right, [*group, "band", "bucket"])
-        .where(F.col("key_a") < F.col("key_b"))
-        .select(*group, "key_a", "key_b")
-        .distinct()
-    )
-    sizes = shingles.groupBy(*group, key).agg(F.count(F.lit(1)).alias("n"))
-    sa = shingles.select(*group, F.col(key).alias("key_a"), "shingle")
-    sb = shingles.select(*group, F.col(key).alias("key_b"), "shingle")
-    common = (
-        candidates.join(sa, [*group, "key_a"])
-        .join(sb, [*group, "key_b", "shingle"])
-        .groupBy(*group, "key_a", "key_b")
-        .agg(F.count(F.lit(1)).alias("inter"))
-    )
-    scored = (
-        common.join(sizes.select(*group, F.col(key).alias("key_a"), F.col("n").alias("na")), [*group, "key_a"])
-        .join(sizes.select(*group, F.col(key).alias("key_b"), F.col("n").alias("nb")), [*group, "key_b"])
-        .select(
-            *group,
-            "key_a",
-            "key_b",
-            (F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))).alias("similarity"),
-        )
+    """:func:`similar_pairs` for keys with different texts.
+
+    A key's shingles stay together in one row, as 64-bit hashes, and only rows that a band pairs are shuffled with them.
+    """
+    hashed = shingle_rows(docs.where(F.col(text).isNotNull()), text).select(*group, key, F.transform("_shingles", lambda s: F.xxhash64(s)).alias("_set"))
+    sets = hashed.groupBy(*group, key).agg(F.array_distinct(F.flatten(F.collect_list("_set"))).alias("_set")).where(F.size("_set") > 0).checkpoint()
+    seeds = F.sequence(F.lit(0), F.lit(bands * rows_per_band - 1))
+    signature = F.transform(seeds, lambda seed: F.array_min(F.transform("_set", lambda h: F.xxhash64(seed, h))))
+    buckets = sets.select(*group, key, signature.alias("_m")).select(
+        *group, key, F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("_m", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket")
     )
-    return scored.where(F.col("similarity") >= threshold)
+    left, right = (buckets.withColumnRenamed(key, f"key_{side}") for side in "ab")
+    candidates = left.join(right, [*group, "band", "bucket"]).where("key_a < key_b").select(*group, "key_a", "key_b").distinct()
+    a, b = (sets.select(*group, F.col(key).alias(f"key_{side}"), F.col("_set").alias(f"_set_{side}")) for side in "ab")
+    common = F.size(F.array_intersect("_set_a", "_set_b"))
+    sizes = candidates.join(a, [*group, "key_a"]).join(b, [*group, "key_b"]).select(*group, "key_a", "key_b", common.alias("inter"), (F.size("_set_a") + F.size("_set_b")).alias("both"))
+    return sizes.select(*group, "key_a", "key_b", (F.col("inter") / (F.col("both") - F.col("inter"))).alias("similarity")).where(F.col("similarity") >= threshold)
