@@ -42,9 +42,7 @@ def current_asc_rows(asc_list: DataFrame, releases: DataFrame, as_of: dt.date) -
 def left_join_codes(spark: SparkSession, root: str, as_of: dt.date = FEED_AS_OF) -> DataFrame:
     """Every quarterly list row with the matching rows of its publisher's current ASC list."""
     tables = CodeListTables(spark, root)
-    q = lists.build_quarterly_list(tables).select(
-        "release_id", "publisher_id", "hcpcs_code", "clndr_hcpcs_yr_num", "asc_grp", "asc_dt", "term_dt"
-    )
+    q = lists.list_columns(tables, ["release_id", "publisher_id", "hcpcs_code", "clndr_hcpcs_yr_num", "asc_grp", "asc_dt", "term_dt"])
     a = current_asc_rows(lists.build_asc_list(tables), tables.list_releases, as_of).select(
         "publisher_id",
         "hcpcs_code",
@@ -77,7 +75,7 @@ def asc_final_feed_of(tables: CodeListTables, as_of: dt.date = FEED_AS_OF, lookb
     rows of a hot code before the join, and the joined pairs are then already
     distinct. A code both approved and excluded matches twice.
     """
-    q = year_lookback(lists.build_quarterly_list(tables).where(F.col("asc_grp") == "YY"), as_of, lookback)
+    q = year_lookback(lists.listed_rows(tables).where(F.col("asc_grp") == "YY"), as_of, lookback)
     left = q.select(
         "publisher_id",
         "hcpcs_code",

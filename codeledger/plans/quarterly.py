@@ -100,7 +100,7 @@ def drop_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     tables = CodeListTables(spark, root)
     rows_in = lists.quarterly_rows(tables).groupBy("release_id").agg(F.count(F.lit(1)).alias("rows_in"))
     distinct = (
-        lists.build_quarterly_list(tables).groupBy("release_id").agg(F.count(F.lit(1)).alias("rows_distinct"))
+        lists.list_columns(tables, ["release_id"]).groupBy("release_id").agg(F.count(F.lit(1)).alias("rows_distinct"))
     )
     accepted = accepted_releases(tables, QUARTERLY).select("release_id")  # some have no data rows at all
     counts = accepted.join(rows_in, "release_id", "left").join(distinct, "release_id", "left")
@@ -139,7 +139,8 @@ def filter_effective_year(spark: SparkSession, root: str, as_of: dt.date = dt.da
 
 def select_columns(spark: SparkSession, root: str) -> DataFrame:
     """The list projected to the code dimension's columns under their new names."""
-    return quarterly_list(spark, root).select(
+    columns = ["publisher_id", "hcpcs_code", "clndr_hcpcs_yr_num", "short_description", "asc_dt", "term_dt", "add_dt", "act_eff_dt"]
+    return lists.list_columns(CodeListTables(spark, root), columns).select(
         "publisher_id",
         "hcpcs_code",
         "clndr_hcpcs_yr_num",
@@ -154,7 +155,7 @@ def select_columns(spark: SparkSession, root: str) -> DataFrame:
 def select_distinct(spark: SparkSession, root: str) -> DataFrame:
     """Distinct code, year, description and flag combinations per publisher."""
     return (
-        quarterly_list(spark, root)
+        lists.listed_rows(CodeListTables(spark, root))
         .select("publisher_id", "hcpcs_code", "clndr_hcpcs_yr_num", "short_description", "asc_grp")
         .distinct()
     )
@@ -163,7 +164,7 @@ def select_distinct(spark: SparkSession, root: str) -> DataFrame:
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """List rows per publisher and action code, most frequent first; null codes are not counted."""
     return (
-        quarterly_list(spark, root)
+        lists.list_columns(CodeListTables(spark, root), ["publisher_id", "action_cd"])
         .where(F.col("action_cd").isNotNull())
         .groupBy("publisher_id", "action_cd")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -173,13 +174,13 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def text_length_query(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct long description with its length in code points."""
-    d = quarterly_list(spark, root).select("long_description").where(F.col("long_description").isNotNull()).distinct()
+    d = lists.listed_rows(CodeListTables(spark, root)).select("long_description").where(F.col("long_description").isNotNull()).distinct()
     return d.select("long_description", text_length(F.col("long_description")).cast("int").alias("n_chars"))
 
 
 def concat_text_query(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct code and short description joined into one label; a missing part gives none."""
-    d = quarterly_list(spark, root).select("hcpcs_code", "short_description").distinct()
+    d = lists.listed_rows(CodeListTables(spark, root)).select("hcpcs_code", "short_description").distinct()
     return d.select(
         "hcpcs_code", "short_description", concat_text(F.col("hcpcs_code"), F.lit(" "), F.col("short_description")).alias("label")
     )
@@ -187,7 +188,7 @@ def concat_text_query(spark: SparkSession, root: str) -> DataFrame:
 
 def to_integer(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct stamped year text read as an integer; bad text is an error."""
-    d = quarterly_list(spark, root).select("clndr_hcpcs_yr_num").distinct()
+    d = lists.listed_rows(CodeListTables(spark, root)).select("clndr_hcpcs_yr_num").distinct()
     return d.select("clndr_hcpcs_yr_num", F.col("clndr_hcpcs_yr_num").cast("int").alias("year_int"))
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from codeledger.plans import analytics, asc_final, code_dimension, lists, quarterly
+from made_tables import QUARTERLY, delivery, folder, layout, sheet
+
+from codeledger.plans import analytics, asc_final, code_dimension, history, lists, quarterly, reference
 from codeledger.sources.tables import CodeListTables
 
 
@@ -56,3 +58,29 @@ def test_sheet_scan_reads_only_needed_columns(spark, sf001):
     text = cells.strip_whitespace_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "cell_" in line]
     assert scans and all("cell_b" not in s and "cell_av" not in s for s in scans)
+
+
+def shuffles(df) -> list[str]:
+    """What each shuffle of a plan deals its rows by."""
+    return [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_jobs_that_need_few_columns_shuffle_no_whole_rows(spark, tiny):
+    jobs = (quarterly.select_columns, history.asc_codes_missing_from_list, history.code_description_periods)
+    current = reference.current_quarterly_list(CodeListTables(spark, tiny)).select("hcpcs_code").distinct()
+    for df in (*(job(spark, tiny) for job in jobs), current):
+        assert shuffles(df) and not [line for line in shuffles(df) if "price1" in line]
+
+
+def test_no_rows_are_gathered_before_the_whole_list_is_dealt_out(spark, tiny):
+    lines = plan_text(lists.build_quarterly_list(CodeListTables(spark, tiny))).splitlines()
+    dealt = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "price1" in line)
+    assert not [line for line in lines[dealt:] if "HashAggregate" in line and "price1" in line]
+
+
+def test_rows_that_differ_in_other_columns_count_one_by_one(spark):
+    # Made-up items: two equal rows, and rows that differ in one cell, or have the same text in another column.
+    rows = [{"A": "A1001", "F": "5"}, {"A": "A1001", "F": "5"}, {"A": "A1001", "G": "5"}, {"A": "A1001"}, {"A": "A1002"}]
+    root = folder(spark, list_releases=[delivery(1)], sheet_layouts=[layout(1)], anweb_sheet_rows=sheet(QUARTERLY, 1, rows))
+    assert sorted(r.hcpcs_code for r in quarterly.select_columns(spark, root).collect()) == ["A1001"] * 3 + ["A1002"]
+    assert {r.hcpcs_code: r.est_rows for r in analytics.heavy_hitter_codes(spark, root).collect()} == {"A1001": 3.0, "A1002": 1.0}
