@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeledger.llm.pretokens import Memo
-from codeledger.llm.texts import free_name, slices, small_side, stored, text_rows
+from codeledger.llm.texts import free_name, runs, slices, small_side, stored, text_rows
 from codeledger.operators.graphs import connected_components
 
 #: Classes of set sizes, by the similarity in percent: each is so many times as wide as the one before.
@@ -53,7 +53,7 @@ def _distinct(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes() -> Memo:
-    return Memo(xxhash.xxh3_64_intdigest, limit=1_000_000)
+    return Memo(xxhash.xxh3_64_intdigest, limit=100_000)
 
 
 def shingles(text: str, n: int, hashes: Memo) -> np.ndarray:
@@ -72,6 +72,11 @@ def shingles(text: str, n: int, hashes: Memo) -> np.ndarray:
     return _distinct(_mixed(total, 0))
 
 
+def set_key(tokens: np.ndarray, turn: int = 20) -> int:
+    """A hash of a whole set of n-grams; another ``turn`` gives another one."""
+    return int(_mixed(tokens, turn).sum(dtype=np.uint64).view(np.int64)) if len(tokens) else 0
+
+
 def _class(size: int, growth: float) -> int:
     return int(np.searchsorted(_classes(growth), size, "right")) - 1
 
@@ -133,13 +138,39 @@ def marks(tokens: np.ndarray, percent: int) -> np.ndarray:
     return (_distinct(found) if len(found) else found).view(np.int64)
 
 
+def marked_sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """``mark, id`` for the marks of every text's set, where ``id`` is the set's key. A set that a task meets again is left out there.
+
+    Marks are many times as long as all else that is known of a text, so they are made anew here and never stored.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, seen = word_hashes(), set()
+        for part in slices(batches):
+            for some in runs(part.column(0).to_pylist(), part.num_rows):
+                found, keys = [np.zeros(0, np.int64)], [0]
+                for text in some:
+                    tokens = shingles(text, n, hashes)
+                    key = set_key(tokens)
+                    if len(tokens) and key not in seen:
+                        seen.add(key)
+                        found.append(marks(tokens, percent))
+                        keys.append(key)
+                ids = np.repeat(np.array(keys, np.int64), [len(m) for m in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], ["mark", "id"])
+
+    return texts.select("text").mapInArrow(mark, "mark long, id long")
+
+
 def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows ``mark, id`` in the order of their marks, those whose mark another row has too."""
+    """Of rows ``mark, id`` in that order, each one once whose mark another id has too."""
     mark, ids, before = np.zeros(0, np.int64), np.zeros(0, np.int64), False
     for batch in batches:
         if not batch.num_rows:
             continue
         mark, ids = (np.concatenate([last, column.to_numpy()]) for last, column in zip((mark, ids), batch.columns, strict=True))
+        new = np.concatenate([[True], (mark[1:] != mark[:-1]) | (ids[1:] != ids[:-1])])
+        mark, ids = mark[new], ids[new]
         same = mark[1:] == mark[:-1]
         keep = np.concatenate([[before], same])
         before = bool(keep[-1])
@@ -290,36 +321,31 @@ def components(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str
     texts = text_rows(docs, id_col, text_col).withColumn("node", row_key("id", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = word_hashes(), set()
+        hashes = word_hashes()
         for part in slices(batches):
             found = [shingles(text, n, hashes) for text in part.column(1).to_pylist()]
-            keys = [[int(_mixed(s, k).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in found] for k in (20, 30)]
-            marked = []  # only the first row of each set that a task meets
-            for tokens, key in zip(found, zip(*keys, strict=True), strict=True):
-                marked.append(None if key in seen or not len(tokens) else marks(tokens, percent))
-                seen.add(key)
-            columns = [pa.array([len(s) for s in found], pa.int64()), *(pa.array(k, pa.int64()) for k in keys), pa.array([m is not None for m in marked]), pa.array(marked, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *columns], ["id", "node", "n", "key1", "key2", "first", "marks"])
-
-    sets = stored(texts.mapInArrow(describe, "id long, node long, n long, key1 long, key2 long, first boolean, marks array<long>"), "shingle_sets")
-    rep = F.min(F.when(F.col("first"), F.col("node"))).alias("rep")
-    distinct = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(rep, F.min("id").alias("name")), "distinct_sets")
+            columns = [[len(s) for s in found], *([set_key(s, turn) for s in found] for turn in (20, 30))]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *(pa.array(c, pa.int64()) for c in columns)], ["id", "node", "n", "key1", "key2"])
+
+    sets = stored(texts.mapInArrow(describe, "id long, node long, n long, key1 long, key2 long"), "shingle_sets")
+    distinct = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("node").alias("rep"), F.min("id").alias("name")), "distinct_sets")
 
     # Families: sets joined through marks, each mark's members by its first one.
-    marked = sets.where("first").join(small_side(distinct.select("rep")), F.col("node") == F.col("rep"), "left_semi")
-    marked = marked.select(F.explode("marks").alias("mark"), F.col("node").alias("id")).repartition("mark").sortWithinPartitions("mark")
+    marked = marked_sets(texts, n, percent).repartition("mark").sortWithinPartitions("mark", "id")
     shared = stored(marked.mapInArrow(repeated, "mark long, id long"), "shared_marks")
     leaders = shared.groupBy("mark").agg(F.min("id").alias("leader"))
     near = shared.join(leaders, "mark").where("id > leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
-    families = connected_components(near, []).withColumnsRenamed({"node": "rep", "label": "family"})
-    families = stored(families.join(distinct.select("rep", "n"), "rep"), "families")
+    families = connected_components(near, []).withColumnsRenamed({"node": "key1", "label": "family"})
+    families = stored(families.join(distinct.select("key1", "rep", "n"), "key1"), "families")
 
     links = compared(texts, block_tasks(families), n, percent)
     labels = links.where("NOT split").select(F.col("src").alias("rep"), F.col("dst").alias("label"))
     split = links.where("split").drop("split")
     if split.limit(1).count():
         joined = connected_components(split, []).withColumnRenamed("node", "rep")
-        open_sets = stored(unsettled(families.join(joined, "rep"), shared).select("rep", "n", "family", "label").distinct(), "open_sets")
+        known = families.join(joined, "rep").select("rep", "n", "family", "label")
+        differ = known.groupBy("family").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("family")
+        open_sets = stored(known.join(small_side(differ), "family").select(known.columns), "open_sets")
         rest = compared(texts, open_tasks(unsettled(open_sets, rarest(texts, open_sets, n, percent))), n, percent)
         labels = labels.unionByName(connected_components(split.unionByName(rest.drop("split")), []).withColumnRenamed("node", "rep"))
     labels = stored(distinct.join(labels.groupBy("rep").agg(F.min("label").alias("label")), "rep"), "labels")

@@ -7,14 +7,17 @@ import hashlib
 import random
 import re
 import string
+import time
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from codeledger.llm import decontamination, jaccard_join, line_quality, quality_rules, queries, sharding, toxic_spans, warc
 from codeledger.llm.chain import Chain
-from codeledger.llm.texts import small_side
-from codeledger.session import run_dir
+from codeledger.llm.texts import small_side, stored
+from codeledger.session import run_dir, shared_dir
 from tests.llm.conftest import prose
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -77,6 +80,38 @@ def test_sets_just_at_the_threshold_share_a_mark():
             assert len(fewer) == size or np.intersect1d(jaccard_join.marks(tokens, percent), jaccard_join.marks(fewer, percent)).size
 
 
+def test_marks_of_one_set_alone_are_not_repeated():
+    """A set that several tasks met has its marks several times; only another set's equal mark counts, across batches too."""
+    rows = [(1, 5), (1, 5), (2, 5), (2, 5), (2, 6), (2, 6), (3, 7), (4, 5), (4, 8), (5, 8)]
+    for size in (1, 2, 3, 10):
+        parts = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part, strict=True)], ["mark", "id"]) for part in parts]
+        found = [tuple(r.values()) for b in jaccard_join.repeated(iter(batches)) for r in b.to_pylist()]
+        assert found == [(2, 5), (2, 6), (4, 5), (4, 8)]
+
+
+def test_filters_store_little_beside_the_texts(spark):
+    """Neither whole rows nor the marks of sets are written, and a finished write leaves no shuffle files."""
+
+    def size(*folders):
+        return sum(f.stat().st_size for folder in folders for f in Path(folder.removeprefix("file:")).rglob("*") if f.is_file())
+
+    texts = [" ".join(f"w{i}x{j}" for j in range(3000)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = size(shared_dir(spark))
+    assert quality_rules.good_documents(docs).count() == jaccard_join.one_of_each(docs).count() == 200
+    assert size(shared_dir(spark)) - before < 0.1 * sum(map(len, texts))
+
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = files.getAllFiles().size()
+    assert stored(spark.range(1000).repartition(5, "id"), "dealt").count() == 1000
+    for _ in range(50):
+        if files.getAllFiles().size() <= held + 2:  # those of the count itself
+            break
+        time.sleep(0.1)
+    assert files.getAllFiles().size() <= held + 2
+
+
 def test_a_pair_at_the_threshold_is_linked(spark):
     words = [f"w2176x{j}" for j in range(12)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:11]))], "doc_id long, text string")
