@@ -2,8 +2,8 @@
 
 Documents with equal word n-gram sets are one from the start. Every set is dealt into
 more parts than a similar set can differ in, so two similar sets have a part in
-common, always. Sets that equal parts lead to form families, whose members are compared
-exactly. A large family is first compared in blocks, each with the same few members of
+common, always. Sets with a part in common whose sketches don't rule out that they are
+similar form families, whose members are compared exactly. A large family is first compared in blocks, each with the same few members of
 the family beside it; what that joins needs no more comparing. Of the rest, a set goes
 only to blocks where a set that isn't joined to it has one of its rarest n-grams too.
 
@@ -35,6 +35,8 @@ BLOCK = 250_000
 SHARED = 4
 #: Documents of a group that shares a union of n-grams.
 GROUP = 16
+#: Sets with a part in common whose sketches are compared with those of the others; the rest is taken as similar.
+TURNS = 1000
 
 _ODD = np.random.default_rng(7).integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -181,6 +183,101 @@ def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(mark), pa.array(ids)], ["mark", "id"])
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """Whether an odd number of tokens falls on each of 256 to 4096 places, more for larger sets, as bits.
+
+    Two sets differ in as many tokens as these bits at least, and a sketch whose halves are combined by XOR is one of half as many places.
+    """
+    places = min(max(256, 1 << (2 * len(tokens)).bit_length()), 4096)
+    odd = np.bincount((tokens & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def perhaps_linked(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each set, one that links lead to which the sketches don't rule out. No link of at least ``percent`` similarity is lost."""
+    width = min(map(len, sketches))
+    bits = np.empty((len(sketches), width // 8), np.uint64)
+    for i, s in enumerate(sketches):
+        while len(s) > width:
+            half = len(s) // 2
+            s = (np.frombuffer(s[:half], np.uint64) ^ np.frombuffer(s[half:], np.uint64)).tobytes()
+        bits[i] = np.frombuffer(s, np.uint64)
+    root, rest, reached, turns = np.arange(len(sizes)), np.arange(len(sizes)), [], 0
+    while len(rest):
+        if not reached:
+            reached, rest = [rest[0]], rest[1:]
+        i, turns = reached.pop(), turns + 1
+        differ = np.maximum(np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64), np.abs(sizes[rest] - sizes[i]))
+        near = ((100 + percent) * differ <= (100 - percent) * (sizes[rest] + sizes[i])) | (turns > TURNS)
+        root[rest[near]] = root[i]
+        reached += rest[near].tolist()
+        rest = rest[~near]
+    return root
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows in the order of their first column, cut so that equal values of it stay together, and where each value begins."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column(0).to_numpy()
+        if held and key[0] != held[-1].column(0)[0].as_py():
+            yield _with_starts(held)
+            held = []
+        last = int(np.searchsorted(key, key[-1]))
+        if last:
+            yield _with_starts([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield _with_starts(held)
+
+
+def _with_starts(batches: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+    table = pa.Table.from_batches(batches)
+    key = table.column(0).to_numpy()
+    return table, np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+
+
+def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``bundle, id`` from rows ``mark, id`` in that order: the sets of each mark, named by a hash of them all.
+
+    Similar sets have many marks in common, which make one bundle if no other set has only some of them.
+    """
+    seen: set[int] = set()
+    for table, starts in whole_groups(batches):
+        ids = table.column(1).to_numpy()
+        names = np.add.reduceat(_mixed(ids.view(np.uint64), 50), starts).view(np.int64)
+        new = np.zeros(len(names), bool)
+        for i, name in enumerate(names.tolist()):
+            if name not in seen:
+                seen.add(name)
+                new[i] = True
+        sizes = np.diff(np.append(starts, len(ids)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names[new], sizes[new])), pa.array(ids[np.repeat(new, sizes)])], ["bundle", "id"])
+
+
+def possible_links(marked: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``src, dst``: sets with a mark in common that can be similar, each with one that such links lead to.
+
+    ``marked`` has ``mark, id``, and ``sketches`` has ``id, n, sketch``.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches):
+            ids, sizes, bits = table.column("id").to_numpy(), table.column("n").to_numpy(), table.column("sketch").to_pylist()
+            ends = [*starts[1:].tolist(), len(ids)]
+            root = np.concatenate([a + perhaps_linked(sizes[a:b], bits[a:b], percent) for a, b in zip(starts.tolist(), ends, strict=True)])
+            linked_ones = root != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked_ones]), pa.array(ids[root[linked_ones]])], ["src", "dst"])
+
+    marked = marked.repartition("mark").sortWithinPartitions("mark", "id")
+    shared = stored(marked.mapInArrow(lambda rows: bundles(repeated(rows)), "bundle long, id long"), "shared_marks").distinct()
+    known = shared.join(sketches, "id").select("bundle", "id", "n", "sketch")
+    return known.repartition("bundle").sortWithinPartitions("bundle").mapInArrow(link, "src long, dst long").distinct()
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first one that links of at least ``percent`` similarity lead to.
 
@@ -325,16 +422,13 @@ def components(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str
         for part in slices(batches):
             found = [shingles(text, n, hashes) for text in part.column(1).to_pylist()]
             columns = [[len(s) for s in found], *([set_key(s, turn) for s in found] for turn in (20, 30))]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *(pa.array(c, pa.int64()) for c in columns)], ["id", "node", "n", "key1", "key2"])
+            sketches = pa.array([sketch(s) for s in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *(pa.array(c, pa.int64()) for c in columns), sketches], ["id", "node", "n", "key1", "key2", "sketch"])
 
-    sets = stored(texts.mapInArrow(describe, "id long, node long, n long, key1 long, key2 long"), "shingle_sets")
-    distinct = stored(sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("node").alias("rep"), F.min("id").alias("name")), "distinct_sets")
+    sets = stored(texts.mapInArrow(describe, "id long, node long, n long, key1 long, key2 long, sketch binary"), "shingle_sets")
+    distinct = stored(sets.where("n > 0").groupBy("key1", "key2", "n", "sketch").agg(F.min("node").alias("rep"), F.min("id").alias("name")), "distinct_sets")
 
-    # Families: sets joined through marks, each mark's members by its first one.
-    marked = marked_sets(texts, n, percent).repartition("mark").sortWithinPartitions("mark", "id")
-    shared = stored(marked.mapInArrow(repeated, "mark long, id long"), "shared_marks")
-    leaders = shared.groupBy("mark").agg(F.min("id").alias("leader"))
-    near = shared.join(leaders, "mark").where("id > leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
+    near = possible_links(marked_sets(texts, n, percent), distinct.select(F.col("key1").alias("id"), "n", "sketch"), percent)
     families = connected_components(near, []).withColumnsRenamed({"node": "key1", "label": "family"})
     families = stored(families.join(distinct.select("key1", "rep", "n"), "key1"), "families")
 

@@ -90,6 +90,42 @@ def test_marks_of_one_set_alone_are_not_repeated():
         assert found == [(2, 5), (2, 6), (4, 5), (4, 8)]
 
 
+def test_a_common_passage_makes_no_family(spark, monkeypatch):
+    """Unlike texts around one long passage have equal parts, but only the near copy among them is compared with another text."""
+    passage, found, block_tasks = prose(8, 80), [], jaccard_join.block_tasks
+    rows = [(i, f"{prose(100 + i, 50)} own{i} {passage}") for i in range(30)]
+    rows.append((30, rows[7][1] + " end"))
+    monkeypatch.setattr(jaccard_join, "block_tasks", lambda families: found.append(families.count()) or block_tasks(families))
+    kept = jaccard_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert found == [2] and {r.doc_id for r in kept} == set(range(30))
+
+
+def test_sketches_rule_out_no_link(monkeypatch):
+    """Sets just at the threshold stay together, with sketches of different widths and when only a few are compared; unlike ones don't."""
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 10, 120, 130, 150, 600, 5000):
+        for percent in (80, 90):
+            whole, other = (np.unique(rng.integers(0, 2**64, size, np.uint64)) for _ in range(2))
+            sets = [whole, other, whole[: -(-size * percent // 100)]]
+            sizes, sketches = np.array([len(s) for s in sets]), [jaccard_join.sketch(s) for s in sets]
+            root = jaccard_join.perhaps_linked(sizes, sketches, percent)
+            assert root[0] == root[2] and (root[1] != root[0] or size == 5000)
+            monkeypatch.setattr(jaccard_join, "TURNS", 0)
+            assert len(set(jaccard_join.perhaps_linked(sizes, sketches, percent).tolist())) == 1
+            monkeypatch.undo()
+
+
+def test_marks_of_the_same_sets_make_one_bundle():
+    rows = [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7), (3, 5), (3, 6), (4, 6), (4, 7)]
+    for size in (1, 2, 3, 4, 10):
+        parts = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part, strict=True)], ["mark", "id"]) for part in parts]
+        found = {}
+        for r in (r for b in jaccard_join.bundles(iter(batches)) for r in b.to_pylist()):
+            found.setdefault(r["bundle"], []).append(r["id"])
+        assert list(found.values()) == [[5, 6], [5, 6, 7], [6, 7]]
+
+
 def test_near_copies_store_little_beside_the_texts(spark):
     """The marks of sets are not written, and a finished write leaves no shuffle files."""
 
