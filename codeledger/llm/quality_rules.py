@@ -14,11 +14,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeledger.llm.texts import stored
+from codeledger.llm.texts import slices, stored
 
 WHITE_SPACE = "\t\n\v\f\r "
 SYMBOLS = "#*$%&|<>"
@@ -70,11 +70,13 @@ def measures(text: Column) -> Column:
     """The measures of a text column, as a struct column."""
     names = [field.split()[0] for field in MEASURES.split(", ")]
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.DataFrame([measure(text) for text in batch], columns=names, dtype="int64")
+            found = [np.array([measure(text) for text in part.to_pylist()], np.int64) for part in slices([batch])]
+            columns = np.concatenate([np.zeros((0, len(names)), np.int64), *found]).T
+            yield pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
 
-    return F.pandas_udf(run, MEASURES)(text)
+    return F.arrow_udf(run, MEASURES)(text)
 
 
 def base_failed(m: str = "") -> Column:
@@ -146,7 +148,9 @@ def posteriors(measured: DataFrame, m: str = "") -> DataFrame:
     """``votes, p_good`` for every vote pattern that documents without a base failure have."""
     counted = measured.where(~base_failed(m)).groupBy(votes(m).alias("votes")).count().collect()
     found = fit({r["votes"]: r["count"] for r in sorted(counted)})
-    return measured.sparkSession.createDataFrame(list(found.items()), "votes string, p_good double")
+    # An Arrow table becomes rows of the plan; a list would start Python workers of their own on the executors.
+    table = pa.table({"votes": pa.array(found.keys(), pa.string()), "p_good": pa.array(found.values(), pa.float64())})
+    return measured.sparkSession.createDataFrame(table)
 
 
 def judge(measured: DataFrame, table: DataFrame, m: str = "", threshold: float = 0.5) -> DataFrame:

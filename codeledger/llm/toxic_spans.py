@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import chain as joined_lists
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from codeledger.llm.chain import Chain, logistic, share_shift, train
 from codeledger.llm.labelled import training_texts
 from codeledger.llm.pretokens import Memo
-from codeledger.llm.texts import runs
+from codeledger.llm.texts import runs, slices
 
 TRAINING_ROWS = 2500
 #: Words that the chain learns from, of whole texts in the order of a hash.
@@ -54,7 +54,7 @@ class ToxicSpans:
 
     def __post_init__(self) -> None:
         self.places: dict[tuple[float, float], int] = {(0.0, 0.0): 0}
-        self.words = Memo(self._word)
+        self.words = Memo(self._word, limit=100_000)
 
     def __reduce__(self):
         return ToxicSpans, (self.odds, self.chain, self.scale)
@@ -148,28 +148,33 @@ def fit(sample: list[tuple[str, int]], share: float) -> ToxicSpans:
     return model
 
 
+def _some_texts(batch: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow array, few at a time, a null one as the empty one."""
+    for part in slices([batch], _BATCH):
+        yield from runs([t or "" for t in part.to_pylist()], _BATCH)
+
+
 def scored(text: Column, model: ToxicSpans) -> Column:
     """The probability that a text is toxic, for a text column; a null text is an empty one."""
 
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = [t or "" for t in batch]
-            yield pd.Series(np.concatenate([np.zeros(0), *[model.score(run) for run in runs(texts, _BATCH)]]))
+            yield pa.array(np.concatenate([np.zeros(0), *[model.score(run) for run in _some_texts(batch)]]))
 
-    return F.pandas_udf(apply, "double")(text)
+    return F.arrow_udf(apply, "double")(text)
 
 
 def judged(text: Column, model: ToxicSpans) -> Column:
     """A struct for a text column: ``score`` as by ``scored``, and ``spans``, each the offsets where toxic words start and end."""
 
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = [t or "" for t in batch]
-            parts = [model.judge(run) for run in runs(texts, _BATCH)]
+            parts = [model.judge(run) for run in _some_texts(batch)]
             spans = [[list(span) for span in found] for part in parts for found in part[1]]
-            yield pd.DataFrame({"score": np.concatenate([np.zeros(0), *[part[0] for part in parts]]), "spans": pd.Series(spans, dtype=object)})
+            scores = np.concatenate([np.zeros(0), *[part[0] for part in parts]])
+            yield pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, pa.list_(pa.list_(pa.int32())))], ["score", "spans"])
 
-    return F.pandas_udf(apply, "score double, spans array<array<int>>")(text)
+    return F.arrow_udf(apply, "score double, spans array<array<int>>")(text)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicSpans:

@@ -148,6 +148,17 @@ def test_near_copies_store_little_beside_the_texts(spark):
     assert files.getAllFiles().size() <= held + 2
 
 
+def test_batches_for_python_end_by_their_bytes(spark):
+    """Long texts reach a Python worker in more than one batch while rows are stored, and the caller's settings stay."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    docs = spark.range(0, 120, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long")
+    found = [r.bytes for r in stored(sizes, "batch_sizes").collect()]
+    assert sum(found) >= 12_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(key, None) == before
+
+
 def test_a_pair_at_the_threshold_is_linked(spark):
     words = [f"w2176x{j}" for j in range(12)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:11]))], "doc_id long, text string")
@@ -322,6 +333,13 @@ def test_votes_reject_shouting_that_no_single_rule_rejects(spark):
     assert not any(r.kept or r.base_failed for i, r in verdicts.items() if i >= 1000)
 
 
+def test_posteriors_are_rows_of_the_plan(spark):
+    """Joining the few posteriors starts no Python worker on the executors."""
+    measured = spark.createDataFrame([(i, *[30 + i] * 2, *[0] * 6) for i in range(3)], "doc_id long, " + quality_rules.MEASURES)
+    table = quality_rules.posteriors(measured)
+    assert table.count() == 1 and "LocalTableScan" in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_marginals_equal_enumeration():
     x, first = np.random.default_rng(3).normal(size=(7, 2)), np.array([1, 0, 0, 0, 1, 0, 0], bool)
     chain = Chain(np.array([1.0, -2.0]), np.array([[0.5, -1.0], [-0.3, 0.8]]))
